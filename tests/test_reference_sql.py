@@ -1,0 +1,47 @@
+"""Each job with a SQL statement of its result matches DuckDB on the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from rxledger.operators import reference_sql, reference_sql_names
+from rxledger.plans.catalog import JOBS
+
+from tests import oracle
+
+NAMES = reference_sql_names()
+
+
+def _check(spark, tables_dir, name):
+    columns, rows = oracle.spark_rows(JOBS[name](spark, tables_dir))
+    expected_columns, expected = oracle.duckdb_rows(tables_dir, reference_sql(name))
+    assert columns == expected_columns
+    assert oracle.mismatches(expected, rows) == []
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_sql_on_small_tables(spark, small_dir, name):
+    _check(spark, small_dir, name)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_sql_on_odd_rows(spark, odd_dir, name):
+    _check(spark, odd_dir, name)
+
+
+@pytest.mark.parametrize(
+    "stream, batch",
+    [
+        ("streaming_claim_metrics", "claim_metrics"),
+        ("streaming_claim_quarantine", "claim_quarantine"),
+        ("streaming_most_prescribed_quantities", "most_prescribed_quantities"),
+        ("streaming_weekly_drug_fills", "weekly_drug_fills"),
+        ("streaming_reversal_matches", "claim_reversal_matches"),
+        ("claim_reports_run", "claim_metrics"),
+    ],
+)
+def test_stream_and_run_equal_their_batch_sql(spark, small_dir, stream, batch):
+    columns, rows = oracle.spark_rows(JOBS[stream](spark, small_dir))
+    expected_columns, expected = oracle.duckdb_rows(small_dir, reference_sql(batch))
+    assert columns == expected_columns
+    assert oracle.mismatches(expected, rows) == []
