@@ -51,9 +51,13 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """Folder for the outputs of ``job`` over the input ``source``, under the shared folder."""
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+def job_dir(spark: SparkSession, job: str, source: str, layout: str = "1") -> str:
+    """Folder for the outputs of ``job`` over the input ``source``, under the shared folder.
+
+    ``layout`` names the version of the job's stored layout, so a changed job
+    never resumes from state written by an older one.
+    """
+    digest = hashlib.sha1(f"{source}|{layout}".encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/rxledger/{job}/{digest}"
 
 

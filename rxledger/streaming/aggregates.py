@@ -19,7 +19,7 @@ from rxledger.schemas import CLAIMS_SCHEMA, QUANTITY_COUNTS_BY_FILE_SCHEMA
 from rxledger.session import job_dir
 from rxledger.sources.sinks import write_partitioned_parquet
 from rxledger.sources.tables import stream_path
-from rxledger.streaming.common import latest_version, read_stream, run, write_version
+from rxledger.streaming.common import STREAM_LAYOUT, latest_version, read_stream, run, write_version
 
 def stream_quantity_counts(
     spark: SparkSession, claims_path: str, counts_dir: str, checkpoint_dir: str, until_done: bool = True
@@ -100,12 +100,12 @@ def current_weekly_drug_fills(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def streaming_most_prescribed_quantities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = job_dir(spark, "streaming_most_prescribed_quantities", tables_dir)
+    out = job_dir(spark, "streaming_most_prescribed_quantities", tables_dir, layout=STREAM_LAYOUT)
     stream_quantity_counts(spark, stream_path(tables_dir, "claim_records"), f"{out}/counts", f"{out}/checkpoint")
     return current_most_prescribed_quantities(spark, f"{out}/counts")
 
 
 def streaming_weekly_drug_fills_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = job_dir(spark, "streaming_weekly_drug_fills", tables_dir)
+    out = job_dir(spark, "streaming_weekly_drug_fills", tables_dir, layout=STREAM_LAYOUT)
     stream_weekly_drug_fills(spark, stream_path(tables_dir, "claim_records"), f"{out}/table", f"{out}/checkpoint")
     return current_weekly_drug_fills(spark, f"{out}/table")

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+# Version of the streaming queries' shape. A checkpoint only resumes the query
+# that wrote it, so a change of shape starts from a fresh checkpoint folder.
+STREAM_LAYOUT = "2"
+
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files under ``path`` (a folder or a glob), oldest first."""

@@ -11,7 +11,7 @@ from rxledger.schemas import CLAIM_BATCHES_SCHEMA, CLAIMS_SCHEMA, QUARANTINE_SCH
 from rxledger.session import job_dir
 from rxledger.sources.claim_files import ingest_claim_batches
 from rxledger.sources.tables import read_directory, stream_path
-from rxledger.streaming.common import read_stream, run
+from rxledger.streaming.common import STREAM_LAYOUT, read_stream, run
 
 
 def stream_claim_batch_ingest(
@@ -60,13 +60,13 @@ def stream_claim_quarantine(
 
 
 def streaming_claim_batch_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = job_dir(spark, "streaming_claim_batch_ingest", tables_dir)
+    out = job_dir(spark, "streaming_claim_batch_ingest", tables_dir, layout=STREAM_LAYOUT)
     stream_claim_batch_ingest(spark, stream_path(tables_dir, "claim_batches"), f"{out}/rows", f"{out}/checkpoint")
     return spark.read.schema(CLAIMS_SCHEMA).parquet(f"{out}/rows")
 
 
 def streaming_claim_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = job_dir(spark, "streaming_claim_quarantine", tables_dir)
+    out = job_dir(spark, "streaming_claim_quarantine", tables_dir, layout=STREAM_LAYOUT)
     stream_claim_quarantine(
         spark, stream_path(tables_dir, "claim_records"), read_directory(spark, tables_dir), f"{out}/rows", f"{out}/checkpoint"
     )

@@ -2,46 +2,17 @@
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rxledger.functions import DECIMAL_SUM_TYPE, unit_price
 from rxledger.operators.validity import counted_claims
 from rxledger.schemas import CLAIM_COLUMNS, CLAIMS_SCHEMA, REVERSALS_SCHEMA
 from rxledger.session import job_dir
 from rxledger.sources.tables import read_directory, stream_path
-from rxledger.streaming.common import latest_version, read_stream, run, write_version
-
-# The per-id state function runs in Python workers; shipping this module's code with
-# the function spares the executors from installing the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Per claim id: how many reversals named it so far, and its counted claims so far,
-# summed per (npi, ndc) as [npi, ndc, rows, quantity, price] in JSON.
-_STATE = T.StructType([T.StructField("reversals", T.LongType()), T.StructField("claims", T.StringType())])
-
-# Signed changes to the metrics of one (npi, ndc) caused by one micro-batch.
-_DELTA = T.StructType(
-    [
-        T.StructField("npi", T.StringType()),
-        T.StructField("ndc", T.StringType()),
-        T.StructField("claims", T.LongType()),
-        T.StructField("reverted", T.LongType()),
-        T.StructField("fills", T.LongType()),
-        T.StructField("sum_qty", T.StringType()),
-        T.StructField("total_price", T.StringType()),
-    ]
-)
+from rxledger.streaming.common import STREAM_LAYOUT, latest_version, read_stream, run, write_version
 
 _TOTALS = T.StructType(
     [
@@ -56,52 +27,54 @@ _TOTALS = T.StructType(
 )
 
 
-def _key(value):
-    return None if value is None or (isinstance(value, float) and pd.isna(value)) else value
+def _changes(rows: DataFrame, claims: int, reverted: int, fills: int, sign: int) -> DataFrame:
+    """Signed changes to the totals of each row's (npi, ndc)."""
+    def amount(column: str):
+        if not sign:
+            return F.lit(0).cast(DECIMAL_SUM_TYPE)
+        return (F.col(column) * F.lit(sign)).cast(DECIMAL_SUM_TYPE)
+
+    return rows.select(
+        "npi",
+        "ndc",
+        F.lit(claims).cast("long").alias("claims"),
+        F.lit(reverted).cast("long").alias("reverted"),
+        F.lit(fills).cast("long").alias("fills"),
+        amount("quantity").alias("sum_qty"),
+        amount("price").alias("total_price"),
+    )
 
 
-def metric_deltas(key: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one claim id's new events into its state and emit the metric changes.
+def metric_changes(claims: DataFrame, reversals: DataFrame, directory: DataFrame) -> DataFrame:
+    """Signed per-(npi, ndc) changes to the claim metrics, as claims and reversals arrive.
 
-    A claim that arrives while its id has ``r`` reversals adds ``r`` reversal pairs,
-    or, with none, a fill with its quantity and price. A reversal that arrives adds
-    one pair per claim of the id and, if it is the id's first, withdraws their fills.
-    The state per id is a sum per pharmacy and drug, never the claim rows.
+    Three streams of changes, all kept in the engine's own state:
+
+    * every counted claim adds one claim and, provisionally, one fill with its
+      quantity and price;
+    * every claim-reversal pair, found by a stream-to-stream join whichever side
+      arrives first, adds one reversal;
+    * every counted claim row whose id gets its first reversal (a join with the
+      reversal ids deduplicated) withdraws its fill, quantity and price once.
+
+    Summed, the changes equal the batch metrics; no per-key Python runs.
     """
-    if state.exists:
-        before, packed = state.get
-        groups = {(g[0], g[1]): [g[2], Decimal(g[3]), Decimal(g[4])] for g in json.loads(packed)}
-    else:
-        before, groups = 0, {}
-    arrived: dict[tuple, list] = {}
-    new_reversals = 0
-    for pdf in events:
-        new_reversals += int((pdf["kind"] == "r").sum())
-        for row in pdf[pdf["kind"] == "c"].itertuples(index=False):
-            slot = arrived.setdefault((_key(row.npi), _key(row.ndc)), [0, Decimal(0), Decimal(0)])
-            slot[0] += 1
-            slot[1] += Decimal(row.quantity)
-            slot[2] += Decimal(row.price)
-    after = before + new_reversals
-    out = []
-    if new_reversals:
-        for (npi, ndc), (n, qty, price) in groups.items():
-            if before == 0:
-                out.append((npi, ndc, 0, n * new_reversals, -n, str(-qty), str(-price)))
-            else:
-                out.append((npi, ndc, 0, n * new_reversals, 0, "0", "0"))
-    for (npi, ndc), (n, qty, price) in arrived.items():
-        if after == 0:
-            out.append((npi, ndc, n, 0, n, str(qty), str(price)))
-        else:
-            out.append((npi, ndc, n, n * after, 0, "0", "0"))
-        slot = groups.setdefault((npi, ndc), [0, Decimal(0), Decimal(0)])
-        slot[0] += n
-        slot[1] += qty
-        slot[2] += price
-    packed = json.dumps([[npi, ndc, n, str(q), str(p)] for (npi, ndc), (n, q, p) in groups.items()])
-    state.update((after, packed))
-    yield pd.DataFrame(out, columns=[f.name for f in _DELTA.fields])
+    counted = counted_claims(claims, directory).select(
+        "id",
+        "npi",
+        "ndc",
+        F.col("quantity").cast(DECIMAL_SUM_TYPE).alias("quantity"),
+        F.col("price").cast(DECIMAL_SUM_TYPE).alias("price"),
+    )
+    ids = reversals.where(F.col("claim_id").isNotNull()).select(F.col("claim_id").alias("_rev_claim_id"))
+    first_ids = ids.dropDuplicates(["_rev_claim_id"])
+    pairs = counted.join(ids, counted["id"] == ids["_rev_claim_id"], "inner")
+    withdrawn = counted.join(first_ids, counted["id"] == first_ids["_rev_claim_id"], "inner")
+    return (
+        _changes(counted, claims=1, reverted=0, fills=1, sign=1)
+        .unionByName(_changes(pairs, claims=0, reverted=1, fills=0, sign=0))
+        .unionByName(_changes(withdrawn, claims=0, reverted=0, fills=-1, sign=-1))
+    )
 
 
 def stream_claim_metrics(
@@ -115,45 +88,16 @@ def stream_claim_metrics(
 ) -> StreamingQuery:
     """Keep claim metrics current while claims and reversals arrive, in any order.
 
-    Counted claims and reversal ids form one stream keyed by claim id; a stateful
-    step per id turns arrivals into signed metric changes, and each micro-batch
-    adds its changes to the published totals per (npi, ndc). Sums are decimals,
+    Each micro-batch adds its :func:`metric_changes` to the totals per (npi, ndc)
+    published by the previous micro-batch and publishes the result as a new
+    version; a replayed micro-batch rebuilds the same version. Sums are decimals,
     so the totals equal the batch job's exactly, whatever the arrival order.
     """
     claims = read_stream(spark, claims_path, CLAIMS_SCHEMA, max_files_per_trigger=1)
     reversals = read_stream(spark, reversals_path, REVERSALS_SCHEMA, max_files_per_trigger=1)
-    claim_events = counted_claims(claims, directory).select(
-        "id",
-        F.lit("c").alias("kind"),
-        "npi",
-        "ndc",
-        F.col("quantity").cast(DECIMAL_SUM_TYPE).cast("string").alias("quantity"),
-        F.col("price").cast(DECIMAL_SUM_TYPE).cast("string").alias("price"),
-    )
-    reversal_events = reversals.where(F.col("claim_id").isNotNull()).select(
-        F.col("claim_id").alias("id"),
-        F.lit("r").alias("kind"),
-        F.lit(None).cast("string").alias("npi"),
-        F.lit(None).cast("string").alias("ndc"),
-        F.lit(None).cast("string").alias("quantity"),
-        F.lit(None).cast("string").alias("price"),
-    )
-    deltas = (
-        claim_events.unionByName(reversal_events)
-        .groupBy("id")
-        .applyInPandasWithState(metric_deltas, _DELTA, _STATE, "append", GroupStateTimeout.NoTimeout)
-    )
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        changes = batch.select(
-            "npi",
-            "ndc",
-            "claims",
-            "reverted",
-            "fills",
-            F.col("sum_qty").cast(DECIMAL_SUM_TYPE).alias("sum_qty"),
-            F.col("total_price").cast(DECIMAL_SUM_TYPE).alias("total_price"),
-        )
+        changes = batch
         previous = latest_version(batch.sparkSession, store_dir, _TOTALS, before_epoch=epoch_id)
         if previous is not None:
             changes = previous.unionByName(changes)
@@ -167,7 +111,8 @@ def stream_claim_metrics(
         write_version(totals, store_dir, epoch_id)
 
     query = (
-        deltas.writeStream.foreachBatch(merge)
+        metric_changes(claims, reversals, directory)
+        .writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -226,7 +171,7 @@ def current_reversal_matches(pairs: DataFrame, claims: DataFrame, reversals: Dat
 
 
 def streaming_claim_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = job_dir(spark, "streaming_claim_metrics", tables_dir)
+    out = job_dir(spark, "streaming_claim_metrics", tables_dir, layout=STREAM_LAYOUT)
     stream_claim_metrics(
         spark,
         stream_path(tables_dir, "claim_records"),
@@ -239,7 +184,7 @@ def streaming_claim_metrics_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def streaming_reversal_matches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = job_dir(spark, "streaming_reversal_matches", tables_dir)
+    out = job_dir(spark, "streaming_reversal_matches", tables_dir, layout=STREAM_LAYOUT)
     claims_path = stream_path(tables_dir, "claim_records")
     reversals_path = stream_path(tables_dir, "claim_reversals")
     stream_reversal_matches(spark, claims_path, reversals_path, f"{out}/pairs", f"{out}/checkpoint")
