@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxledger.functions import DECIMAL_SUM_TYPE, decimal_sum, is_valid, month_start, round_half_up_10, unit_price
+from rxledger.operators.medians import exact_median_by
 from rxledger.operators.metrics import counted_with_reversals
 from rxledger.operators.reversals import attach_reversal_counts
 from rxledger.operators.validity import chain_memberships, known_pharmacy_claims, valid_claims
@@ -189,13 +190,12 @@ def drug_monthly_unit_prices(claims: DataFrame, reversals: DataFrame, directory:
 def price_outlier_claims(claims: DataFrame, factor: float = 10.0) -> DataFrame:
     """Valid claims whose unit price exceeds ``factor`` times the median unit price of their drug.
 
-    The median is exact (the mean of the two middle values for an even count). It
-    is an aggregate that combines partial value counts, so a drug's rows are never
-    gathered in one place; only its distinct unit prices are.
+    The median is exact (the mean of the two middle values for an even count) and
+    computed without gathering any drug in one task (see ``exact_median_by``).
     """
     priced = claims.where(is_valid() & (F.col("quantity") > 0) & F.col("ndc").isNotNull()).withColumn(
         "unit_price", F.col("price") / F.col("quantity")
     )
-    medians = priced.groupBy("ndc").agg(F.median("unit_price").alias("drug_median"))
+    medians = exact_median_by(priced, "ndc", "unit_price").withColumnRenamed("median", "drug_median")
     flagged = priced.join(medians, "ndc").where(F.col("unit_price") > F.lit(factor) * F.col("drug_median"))
     return flagged.select(*claims.columns, "unit_price", "drug_median")
