@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxledger.functions import DECIMAL_SUM_TYPE, decimal_sum, relative_close, round_half_up_10, unit_price
+from rxledger.functions import DECIMAL_SUM_TYPE, decimal_sum, month_start, relative_close, round_half_up_10, unit_price
 from rxledger.operators.reversals import attach_reversal_counts
 from rxledger.operators.validity import chain_memberships, counted_claims
 
@@ -34,7 +34,6 @@ def _open():
     return F.col("reversals") == 0
 
 
-
 def counted_with_reversals(claims: DataFrame, reversals: DataFrame, directory: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Counted claims projected to ``keys``, id and amounts, with their reversal count."""
     cols = list(dict.fromkeys([*keys, "id", "quantity", "price"]))
@@ -258,3 +257,19 @@ def pharmacy_top_drugs(claims: DataFrame, reversals: DataFrame, directory: DataF
     order = Window.partitionBy("npi").orderBy(F.col("fills").desc(), F.col("ndc").asc_nulls_last())
     ranked = totals.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_n)
     return ranked.select("npi", "rank", "ndc", "fills")
+
+
+def pharmacy_monthly_metrics(claims: DataFrame, reversals: DataFrame, directory: DataFrame) -> DataFrame:
+    """Claim metrics per pharmacy, drug and calendar month of the claim (null times left out).
+
+    The same population and measures as :func:`claim_metrics`, split by month, for
+    trend reports per pharmacy.
+    """
+    keys = ["npi", "ndc", "month"]
+    rows = counted_with_reversals(
+        claims.where(F.col("timestamp").isNotNull()).withColumn("month", month_start("timestamp")),
+        reversals,
+        directory,
+        keys,
+    )
+    return _as_metrics(_decimal_totals(rows, keys), keys)

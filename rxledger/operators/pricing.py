@@ -23,7 +23,6 @@ def _zero():
 
 
 
-
 def _members(directory: DataFrame) -> DataFrame:
     """Distinct chain memberships with a chain name."""
     return chain_memberships(directory).where(F.col("chain").isNotNull() & F.col("npi").isNotNull())

@@ -95,6 +95,11 @@ def files_per_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.files_per_key(read_claims(spark, tables_dir), read_directory(spark, tables_dir))
 
 
+def pharmacy_monthly_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ClaimTables.load(spark, tables_dir)
+    return m.pharmacy_monthly_metrics(t.claims, t.reversals, t.directory)
+
+
 def drug_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ClaimTables.load(spark, tables_dir)
     return m.drug_metrics(t.claims, t.reversals, t.directory)

@@ -71,12 +71,15 @@ def read_claim_files(spark: SparkSession, path: str) -> DataFrame:
     return ingest_claim_batches(files)
 
 
-def read_reversal_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of JSON-array reversal files."""
+def read_reversal_files(spark: SparkSession, path: str, json_arrays: bool = True) -> DataFrame:
+    """Read a folder of reversal files: one JSON array per file, or JSON Lines.
+
+    JSON Lines files split across tasks; whole-array files are read one per task.
+    """
     schema = "id string, claim_id string, timestamp string"
     rows = (
         spark.read.schema(schema)
-        .option("multiLine", "true")
+        .option("multiLine", str(json_arrays).lower())
         .option("mode", "FAILFAST")
         .json(path)
         .select("*", F.col("_metadata.file_name").alias("source_file"))
@@ -98,6 +101,21 @@ def read_pharmacy_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_metrics_report(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored metrics report written as JSON records (one object per line)."""
-    return spark.read.schema(STORED_METRICS_SCHEMA).option("mode", "FAILFAST").json(path)
+def read_metrics_report(spark: SparkSession, path: str, json_arrays: bool = False) -> DataFrame:
+    """Read a stored metrics report: JSON records (one object per line) as this
+    library writes them, or one pretty-printed JSON array per file as older runs did.
+    ``reverted`` is read as a float, the way those reports spell it."""
+    return (
+        spark.read.schema(STORED_METRICS_SCHEMA)
+        .option("multiLine", str(json_arrays).lower())
+        .option("mode", "FAILFAST")
+        .json(path)
+    )
+
+
+def union_batches(*frames: DataFrame) -> DataFrame:
+    """Stack batches of one table by column name; a column missing in a batch is null."""
+    first, *rest = frames
+    for frame in rest:
+        first = first.unionByName(frame, allowMissingColumns=True)
+    return first

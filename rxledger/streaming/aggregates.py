@@ -21,6 +21,7 @@ from rxledger.sources.sinks import write_partitioned_parquet
 from rxledger.sources.tables import stream_path
 from rxledger.streaming.common import STREAM_LAYOUT, latest_version, read_stream, run, write_version
 
+
 def stream_quantity_counts(
     spark: SparkSession, claims_path: str, counts_dir: str, checkpoint_dir: str, until_done: bool = True
 ) -> StreamingQuery:

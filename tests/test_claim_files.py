@@ -97,3 +97,40 @@ def test_pharmacy_csv_with_swapped_header_fails(spark, tmp_path):
     (tmp_path / "p.csv").write_text("npi,chain\n0000000042,health\n")
     with pytest.raises((AnalysisException, Exception)):
         read_pharmacy_csv(spark, str(tmp_path)).collect()
+
+
+def test_reversal_files_as_arrays_or_lines(spark, tmp_path):
+    # Made-up reversal rows, one re-sent with a later time.
+    rows = [{"id": "r1", "claim_id": "c1", "timestamp": "2024-01-02T00:00:00"},
+            {"id": "r1", "claim_id": "c1", "timestamp": "2024-01-05T00:00:00"}]
+    (tmp_path / "arrays").mkdir()
+    (tmp_path / "arrays" / "a.json").write_text(json.dumps(rows, indent=1))
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines" / "b.json").write_text("\n".join(json.dumps(r) for r in rows))
+    from rxledger.sources.claim_files import read_reversal_files
+
+    arrays = read_reversal_files(spark, str(tmp_path / "arrays")).collect()
+    lines = read_reversal_files(spark, str(tmp_path / "lines"), json_arrays=False).collect()
+    assert [(r.id, r.claim_id, r.timestamp) for r in arrays] == [(r.id, r.claim_id, r.timestamp) for r in lines]
+    assert {r.source_file for r in arrays} == {"a.json"}
+
+
+def test_stored_report_array_reads_like_records(spark, tmp_path):
+    # A made-up stored report written as one JSON array, reversal counts as floats.
+    rows = [{"npi": "0000000042", "ndc": "00012345678", "reverted": 2.0, "fills": 3,
+             "total_price": 16.5, "avg_price": 0.29999999999999993}]
+    (tmp_path / "r.json").write_text(json.dumps(rows, indent=1))
+    from rxledger.operators.metrics import normalize_metric_report
+    from rxledger.sources.claim_files import read_metrics_report
+
+    got = normalize_metric_report(read_metrics_report(spark, str(tmp_path), json_arrays=True)).collect()
+    assert [tuple(r) for r in got] == [("0000000042", "00012345678", 2, 3, 16.5, 0.3)]
+
+
+def test_union_batches_aligns_by_name(spark):
+    from rxledger.sources.claim_files import union_batches
+
+    a = spark.createDataFrame([("x", 1)], "id string, n int")
+    b = spark.createDataFrame([(2, "y")], "n int, id string")
+    c = spark.createDataFrame([("z",)], "id string")
+    assert sorted(tuple(r) for r in union_batches(a, b, c).collect()) == [("x", 1), ("y", 2), ("z", None)]
