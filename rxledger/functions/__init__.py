@@ -3,6 +3,7 @@
 from rxledger.functions.columns import (
     DECIMAL_SUM_TYPE,
     decimal_sum,
+    epoch_micros,
     epoch_millis,
     is_invalid,
     is_valid,
@@ -20,6 +21,7 @@ from rxledger.functions.columns import (
 __all__ = [
     "DECIMAL_SUM_TYPE",
     "decimal_sum",
+    "epoch_micros",
     "epoch_millis",
     "is_invalid",
     "is_valid",

@@ -79,9 +79,23 @@ def zero_normalized(c: str | Column) -> Column:
     return F.when(x == 0, F.lit(0.0)).otherwise(x)
 
 
+def epoch_micros(c: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a zone-less timestamp.
+
+    The calendar fields are read as a UTC time, so the result never depends on the
+    session time zone (a wall time that a daylight-saving change skips locally is
+    still valid).
+    """
+    x = _col(c)
+    utc = F.make_timestamp_ltz(
+        F.year(x), F.month(x), F.dayofmonth(x), F.hour(x), F.minute(x), F.date_part(F.lit("SECOND"), x), F.lit("UTC")
+    )
+    return F.unix_micros(utc)
+
+
 def epoch_millis(c: str | Column) -> Column:
     """Whole milliseconds since 1970-01-01 00:00:00 of a zone-less timestamp."""
-    return F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(c))
+    return F.floor(epoch_micros(c) / F.lit(1000))
 
 
 def week_start(c: str | Column) -> Column:

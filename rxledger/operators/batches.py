@@ -36,7 +36,7 @@ def claim_batch_quarantine(batches: DataFrame) -> DataFrame:
 
 
 def new_claim_batches(batches: DataFrame, loaded_claims: DataFrame) -> DataFrame:
-    """Files whose name does not appear among the loaded claims."""
+    """Files whose name does not appear among the loaded claims (only their names are read)."""
     loaded = loaded_claims.select("source_file").distinct()
     return batches.join(loaded, "source_file", "left_anti")
 

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxledger.functions import epoch_micros
+
 
 def reversal_tally(reversals: DataFrame) -> DataFrame:
     """``claim_id, reversals``: how many reversal rows name each claim id."""
@@ -90,9 +92,8 @@ def reversal_lag_by_drug(claims: DataFrame, reversals: DataFrame) -> DataFrame:
     and the lag statistics follow by arithmetic. Only claim rows timed after their
     earliest reversal need the per-time detail to count negative lags.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     r = reversals.where(F.col("claim_id").isNotNull() & F.col("timestamp").isNotNull()).select(
-        "claim_id", F.timestamp_diff("SECOND", epoch, F.col("timestamp")).alias("rs")
+        "claim_id", F.floor(epoch_micros("timestamp") / F.lit(1_000_000)).alias("rs")
     )
     per_id = r.groupBy("claim_id").agg(
         F.count(F.lit(1)).alias("n"),
@@ -101,7 +102,7 @@ def reversal_lag_by_drug(claims: DataFrame, reversals: DataFrame) -> DataFrame:
         F.max("rs").alias("max_rs"),
     )
     c = claims.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull()).select(
-        "id", "ndc", F.timestamp_diff("SECOND", epoch, F.col("timestamp")).alias("cs")
+        "id", "ndc", F.floor(epoch_micros("timestamp") / F.lit(1_000_000)).alias("cs")
     )
     joined = c.join(per_id, c["id"] == per_id["claim_id"], "inner")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxledger.functions import DECIMAL_SUM_TYPE, decimal_sum, is_valid, unit_price, week_start
+from rxledger.functions import DECIMAL_SUM_TYPE, decimal_sum, epoch_micros, is_valid, unit_price, week_start
 from rxledger.session import bounded_broadcast, reliable_checkpoint
 
 
@@ -79,7 +79,7 @@ def late_arrivals_by_file(claims: DataFrame, lag_seconds: int = 86_400, partitio
         F.greatest("_prior_in_part", "_prior_parts").alias("prior_max"),
     )
     files = reliable_checkpoint(files)
-    too_old = F.timestamp_diff("MICROSECOND", F.col("timestamp"), F.col("prior_max")) > F.lit(lag_seconds * 1_000_000)
+    too_old = (epoch_micros("prior_max") - epoch_micros("timestamp")) > F.lit(lag_seconds * 1_000_000)
     late = (
         claims.select("source_file", "timestamp")
         .join(bounded_broadcast(files.select("source_file", "prior_max")), "source_file")

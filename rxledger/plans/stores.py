@@ -28,7 +28,7 @@ from rxledger.schemas import (
     QUARANTINE_SCHEMA,
     REVERSALS_SCHEMA,
 )
-from rxledger.session import job_dir
+from rxledger.session import job_dir, reliable_checkpoint
 from rxledger.sources.claim_files import ingest_claim_batches
 from rxledger.sources.sinks import (
     current_run_dir,
@@ -46,11 +46,9 @@ def _fields(schema: T.StructType) -> list[str]:
 
 
 def store_by_file(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
-    """Store ``df`` partitioned by file and return the stored rows of those files."""
+    """Store ``df`` partitioned by file at ``path`` and return the stored table."""
     write_partitioned_parquet(df, path, "source_file")
-    files = df.select("source_file").distinct()
-    stored = df.sparkSession.read.schema(schema).parquet(path)
-    return stored.join(files, "source_file", "left_semi").select(*_fields(schema))
+    return df.sparkSession.read.schema(schema).parquet(path).select(*_fields(schema))
 
 
 # Per-file partial totals and counts.
@@ -136,12 +134,15 @@ def load_claim_batches(batches: DataFrame, loaded_claims: DataFrame, claims_dir:
     re-run leave every file loaded exactly once. Returns the loaded valid rows.
     """
     spark = batches.sparkSession
-    fresh = b.new_claim_batches(batches, loaded_claims)
+    # The names of the new files: one row per file, kept so later steps reuse them.
+    new_files = reliable_checkpoint(b.new_claim_batches(batches.select("source_file"), loaded_claims))
+    fresh = batches.join(new_files, "source_file", "left_semi")
     parsed = ingest_claim_batches(fresh).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid, invalid = b.split_loaded_rows(parsed)
         (
-            invalid.write.mode("overwrite")
+            invalid.hint("rebalance", "source_file")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .option("ignoreNullFields", "false")
             .partitionBy("source_file")
@@ -151,7 +152,7 @@ def load_claim_batches(batches: DataFrame, loaded_claims: DataFrame, claims_dir:
     finally:
         parsed.unpersist()
     stored = spark.read.schema(CLAIMS_SCHEMA).parquet(claims_dir)
-    return stored.join(fresh.select("source_file"), "source_file", "left_semi").select(*_fields(CLAIMS_SCHEMA))
+    return stored.join(new_files, "source_file", "left_semi").select(*_fields(CLAIMS_SCHEMA))
 
 
 def load_claim_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,8 +198,12 @@ def upsert_claim_versions(store_dir: str, batch: DataFrame) -> DataFrame:
     if current is None or merged is None:
         current = spark.createDataFrame([], _CLAIM_VERSIONS_SCHEMA)
         merged = spark.createDataFrame([], _FILES_SCHEMA)
-    table, files = vs.merge_claim_versions(current, merged, batch)
-    run_dir = _publish_tables(spark, store_dir, {"table": table, "files": files})
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        table, files = vs.merge_claim_versions(current, merged, batch)
+        run_dir = _publish_tables(spark, store_dir, {"table": table, "files": files})
+    finally:
+        batch.unpersist()
     return spark.read.schema(_CLAIM_VERSIONS_SCHEMA).parquet(f"{run_dir}/table")
 
 
@@ -214,8 +219,12 @@ def upsert_latest_reversals(store_dir: str, batch: DataFrame) -> DataFrame:
     if current is None or merged is None:
         current = spark.createDataFrame([], _REVERSAL_VERSIONS_SCHEMA)
         merged = spark.createDataFrame([], _FILES_SCHEMA)
-    table, files = r.merge_latest_reversals(current, merged, batch)
-    run_dir = _publish_tables(spark, store_dir, {"table": table, "files": files})
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        table, files = r.merge_latest_reversals(current, merged, batch)
+        run_dir = _publish_tables(spark, store_dir, {"table": table, "files": files})
+    finally:
+        batch.unpersist()
     return spark.read.schema(_REVERSAL_VERSIONS_SCHEMA).parquet(f"{run_dir}/table")
 
 
