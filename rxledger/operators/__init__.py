@@ -11,12 +11,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(query: str) -> str:
+def result_sql(query: str) -> str:
     """The SQL statement of ``query``'s result."""
     return resources.files(__name__).joinpath("sql", f"{query}.sql").read_text(encoding="utf-8")
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     """Queries that have a SQL statement."""
     folder = resources.files(__name__).joinpath("sql")
     return sorted(p.name[: -len(".sql")] for p in folder.iterdir() if p.name.endswith(".sql"))

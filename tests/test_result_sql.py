@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import pytest
 
-from rxledger.operators import reference_sql, reference_sql_names
+from rxledger.operators import result_sql, result_sql_names
 from rxledger.plans.catalog import JOBS
 
 from tests import oracle
 
-NAMES = reference_sql_names()
+NAMES = result_sql_names()
 
 
 def _check(spark, tables_dir, name):
     columns, rows = oracle.spark_rows(JOBS[name](spark, tables_dir))
-    expected_columns, expected = oracle.duckdb_rows(tables_dir, reference_sql(name))
+    expected_columns, expected = oracle.duckdb_rows(tables_dir, result_sql(name))
     assert columns == expected_columns
     assert oracle.mismatches(expected, rows) == []
 
@@ -42,6 +42,6 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, name):
 )
 def test_stream_and_run_equal_their_batch_sql(spark, small_dir, stream, batch):
     columns, rows = oracle.spark_rows(JOBS[stream](spark, small_dir))
-    expected_columns, expected = oracle.duckdb_rows(small_dir, reference_sql(batch))
+    expected_columns, expected = oracle.duckdb_rows(small_dir, result_sql(batch))
     assert columns == expected_columns
     assert oracle.mismatches(expected, rows) == []
