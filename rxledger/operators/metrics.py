@@ -61,6 +61,17 @@ def _as_metrics(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def billable_claims(claims: DataFrame, reversals: DataFrame, directory: DataFrame) -> DataFrame:
+    """Counted claim rows that no reversal names: the rows summed into the metrics.
+
+    Reversal ids are deduplicated before the anti join, so a much-reversed claim
+    adds nothing to the shuffle and repeated claim rows all stay.
+    """
+    ids = reversals.where(F.col("claim_id").isNotNull()).select(F.col("claim_id").alias("_rev_claim_id")).distinct()
+    counted = counted_claims(claims, directory)
+    return counted.join(ids, counted["id"] == ids["_rev_claim_id"], "left_anti").select(*claims.columns)
+
+
 def claim_totals(
     claims: DataFrame, reversals: DataFrame, directory: DataFrame, keys: Sequence[str] = METRIC_KEYS
 ) -> DataFrame:

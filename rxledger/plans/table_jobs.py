@@ -81,6 +81,11 @@ def reversal_lag_by_drug_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.reversal_lag_by_drug(read_claims(spark, tables_dir), read_reversals(spark, tables_dir))
 
 
+def billable_claims_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ClaimTables.load(spark, tables_dir)
+    return m.billable_claims(t.claims, t.reversals, t.directory)
+
+
 def claim_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ClaimTables.load(spark, tables_dir)
     return m.claim_totals(t.claims, t.reversals, t.directory)

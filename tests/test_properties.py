@@ -131,3 +131,20 @@ def test_id_case_conflicts_match_a_direct_count(spark):
         "ab-1": (sorted(["Ab-1", "ab-1", " ab-1 ", "AB-1"]), 3, 1),
         "cd": (["CD", "cd"], 2, 1),
     }
+
+
+def test_billable_claims_sum_to_the_claim_totals(odd):
+    billable = m.billable_claims(odd.claims, odd.reversals, odd.directory)
+    sums = billable.groupBy("npi", "ndc").agg(
+        F.sum("quantity").alias("b_qty"), F.sum("price").alias("b_price")
+    )
+    totals = m.claim_totals(odd.claims, odd.reversals, odd.directory)
+    # Null ndc is a key of its own in both, so the keys match null-safely.
+    on = totals["npi"].eqNullSafe(sums["npi"]) & totals["ndc"].eqNullSafe(sums["ndc"])
+    joined = totals.join(sums, on, "full_outer").collect()
+    assert joined
+    for row in joined:
+        # Every billable key has totals; keys whose rows are all reversed sum to zero.
+        assert row.sum_qty is not None
+        assert abs(row.sum_qty - (row.b_qty or 0.0)) <= 1e-6 * max(1.0, abs(row.sum_qty))
+        assert abs(row.total_price - (row.b_price or 0.0)) <= 1e-6 * max(1.0, abs(row.total_price))
