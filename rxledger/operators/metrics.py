@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxledger.functions import DECIMAL_SUM_TYPE, decimal_sum, month_start, relative_close, round_half_up_10, unit_price
-from rxledger.operators.reversals import attach_reversal_counts
+from rxledger.operators.reversals import attach_reversal_counts, join_on_claim_id
 from rxledger.operators.validity import chain_memberships, counted_claims
 
 METRIC_KEYS = ("npi", "ndc")
@@ -69,7 +69,7 @@ def billable_claims(claims: DataFrame, reversals: DataFrame, directory: DataFram
     """
     ids = reversals.where(F.col("claim_id").isNotNull()).select(F.col("claim_id").alias("_rev_claim_id")).distinct()
     counted = counted_claims(claims, directory)
-    return counted.join(ids, counted["id"] == ids["_rev_claim_id"], "left_anti").select(*claims.columns)
+    return join_on_claim_id(counted, ids, "left_anti").select(*claims.columns)
 
 
 def claim_totals(
