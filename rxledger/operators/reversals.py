@@ -6,12 +6,8 @@ number of pairs matters, reversals are first counted per ``claim_id`` (a partial
 aggregate, so a much-reversed claim costs nothing extra) and the claims join that
 tally, which holds one row per key: the join never multiplies claim rows.
 
-Claims meet reversals on a salted key (:func:`join_salting_nulls`). A claim row
-with a null id can never pair, yet hashed on its id alone every such row would
-land in one task; the salt, a hash of the row, spreads them. The salted key also
-differs from the key the tally was grouped on, so the tally arrives through a
-shuffle of its own, which is the shape in which adaptive execution splits a hot
-claim id on the claims side into several tasks.
+Claims meet reversals on a salted key (``rxledger.operators.joins``), so claim
+rows with a null id spread over all tasks and a hot claim id can be split.
 """
 
 from __future__ import annotations
@@ -20,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxledger.functions import epoch_micros
+from rxledger.operators.joins import join_salting_nulls
 
 
 def reversal_tally(reversals: DataFrame) -> DataFrame:
@@ -31,29 +28,9 @@ def reversal_tally(reversals: DataFrame) -> DataFrame:
     )
 
 
-# Number of salts that spread rows with a null join key over shuffle partitions.
-NULL_KEY_SALTS = 1024
-
-
-def join_salting_nulls(left: DataFrame, left_key: str, right: DataFrame, right_key: str, how: str) -> DataFrame:
-    """Equi-join ``right`` (``right_key`` never null) to ``left`` on ``left_key``.
-
-    The key is ``(key, salt)``: salt 0 for every non-null key, and 1 to
-    ``NULL_KEY_SALTS`` from a hash of the whole row for a left row whose key is
-    null, which matches nothing either way. The salt is a function of the row, so
-    a retried task sends each row to the same partition as before.
-    """
-    salt = F.when(
-        F.col(left_key).isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(NULL_KEY_SALTS)) + 1
-    ).otherwise(F.lit(0))
-    salted = left.withColumn("_left_key", F.struct(F.col(left_key).alias("k"), salt.cast("long").alias("salt")))
-    keyed = right.withColumn("_right_key", F.struct(F.col(right_key).alias("k"), F.lit(0).cast("long").alias("salt")))
-    return salted.join(keyed, salted["_left_key"] == keyed["_right_key"], how)
-
-
 def join_on_claim_id(claims: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
     """Join ``keyed`` (claim ids in ``_rev_claim_id``, never null) to claim rows on ``id``."""
-    return join_salting_nulls(claims, "id", keyed, "_rev_claim_id", how)
+    return join_salting_nulls(claims, ["id"], keyed, ["_rev_claim_id"], how)
 
 
 def attach_reversal_counts(claims: DataFrame, reversals: DataFrame) -> DataFrame:
@@ -89,7 +66,7 @@ def reversed_claims(claims: DataFrame, reversals: DataFrame) -> DataFrame:
 def orphan_reversals(reversals: DataFrame, claims: DataFrame) -> DataFrame:
     """Reversals naming no claim id (a null ``claim_id`` is an orphan too)."""
     ids = claims.where(F.col("id").isNotNull()).select(F.col("id").alias("_claim_id")).distinct()
-    return join_salting_nulls(reversals, "claim_id", ids, "_claim_id", "left_anti").select(*reversals.columns)
+    return join_salting_nulls(reversals, ["claim_id"], ids, ["_claim_id"], "left_anti").select(*reversals.columns)
 
 
 def reversal_counts(reversals: DataFrame) -> DataFrame:

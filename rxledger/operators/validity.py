@@ -3,7 +3,7 @@
 Listed means the claim's ``npi`` equals, as exact text, an ``npi`` of the pharmacy
 directory; a null ``npi`` matches nothing. The directory does not grow with the
 claims, so its distinct ids are broadcast after a size check and the claims are
-never shuffled for this test.
+never shuffled for this test; past the size bound the join shuffles on a salted key.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions import is_invalid, is_valid
-from rxledger.session import bounded_broadcast
+from rxledger.operators.joins import join_salting_nulls
+from rxledger.session import fits_broadcast
 
 
 def listed_pharmacies(directory: DataFrame) -> DataFrame:
@@ -25,24 +26,34 @@ def chain_memberships(directory: DataFrame) -> DataFrame:
     return directory.select("chain", "npi").distinct()
 
 
-def _listed_ids(directory: DataFrame) -> DataFrame:
-    return bounded_broadcast(listed_pharmacies(directory).where(F.col("npi").isNotNull()))
+def _join_listed(claims: DataFrame, directory: DataFrame, how: str, flag: str | None = None) -> DataFrame:
+    """Join the directory's distinct non-null ids to the claims on ``npi``.
+
+    Broadcast when a row count proves them small, as it is for any real directory;
+    otherwise a shuffle join on a key that spreads null ``npi`` claims over all tasks
+    and lets a busy pharmacy's partition be split.
+    """
+    ids = listed_pharmacies(directory).where(F.col("npi").isNotNull())
+    if flag:
+        ids = ids.withColumn(flag, F.lit(True))
+    if fits_broadcast(ids):
+        return claims.join(F.broadcast(ids), "npi", how)
+    return join_salting_nulls(claims, ["npi"], ids.withColumnRenamed("npi", "_listed_npi"), ["_listed_npi"], how)
 
 
 def known_pharmacy_claims(claims: DataFrame, directory: DataFrame) -> DataFrame:
     """Claims whose pharmacy is listed; each claim row at most once."""
-    return claims.join(_listed_ids(directory), "npi", "left_semi").select(*claims.columns)
+    return _join_listed(claims, directory, "left_semi").select(*claims.columns)
 
 
 def unlisted_pharmacy_claims(claims: DataFrame, directory: DataFrame) -> DataFrame:
     """Claims whose pharmacy is not listed, null ``npi`` included."""
-    return claims.join(_listed_ids(directory), "npi", "left_anti").select(*claims.columns)
+    return _join_listed(claims, directory, "left_anti").select(*claims.columns)
 
 
 def with_listed_flag(claims: DataFrame, directory: DataFrame, name: str = "listed") -> DataFrame:
     """Add a boolean column telling whether the claim's pharmacy is listed."""
-    ids = _listed_ids(directory).withColumn(name, F.lit(True))
-    flagged = claims.join(ids, "npi", "left")
+    flagged = _join_listed(claims, directory, "left", flag=name)
     return flagged.select(*claims.columns, F.coalesce(F.col(name), F.lit(False)).alias(name))
 
 
@@ -65,7 +76,16 @@ def claims_without_invalid_ids(claims: DataFrame) -> DataFrame:
     """Valid claims minus every claim sharing ``(source_file, id)`` with an invalid claim.
 
     A null id matches nothing, so a valid claim with a null id stays. The invalid
-    keys are deduplicated before the anti join, which keeps that side small.
+    keys are deduplicated before the anti join, which keeps that side small, and
+    the join key is salted for rows with a null key (``rxledger.operators.joins``).
     """
-    bad_keys = invalid_claims(claims).where(F.col("id").isNotNull()).select("source_file", "id").distinct()
-    return valid_claims(claims).join(bad_keys, ["source_file", "id"], "left_anti").select(*claims.columns)
+    bad_keys = (
+        invalid_claims(claims)
+        .where(F.col("id").isNotNull())
+        .select(F.col("source_file").alias("_bad_file"), F.col("id").alias("_bad_id"))
+        .distinct()
+    )
+    valid = valid_claims(claims)
+    return join_salting_nulls(valid, ["source_file", "id"], bad_keys, ["_bad_file", "_bad_id"], "left_anti").select(
+        *claims.columns
+    )

@@ -61,13 +61,18 @@ def job_dir(spark: SparkSession, job: str, source: str, layout: str = "1") -> st
     return f"{shared_dir(spark)}/rxledger/{job}/{digest}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it holds at most ``max_rows`` rows.
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows.
 
     The count stops after ``max_rows + 1`` rows, so the check stays cheap on a large
     side, which is then left to a shuffle join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after proving it holds at most ``max_rows`` rows."""
+    if fits_broadcast(df, max_rows):
         return F.broadcast(df)
     return df
 

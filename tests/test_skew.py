@@ -91,3 +91,23 @@ def test_anti_joins_keep_every_unmatched_row(spark, skew_conf):
     # Both reversals with no claim id are orphans; those of "42" name claims, so are not.
     assert orphans.where(F.col("claim_id").isNull()).count() == 2
     assert orphans.where(F.col("claim_id") == "42").count() == 0
+
+
+def test_directory_joins_past_the_broadcast_bound_match(spark, odd_dir, monkeypatch):
+    from rxledger.operators import validity as v
+    from rxledger.sources.tables import ClaimTables
+
+    t = ClaimTables.load(spark, odd_dir)
+    jobs = {
+        "known": lambda: v.known_pharmacy_claims(t.claims, t.directory),
+        "unlisted": lambda: v.unlisted_pharmacy_claims(t.claims, t.directory),
+        "flagged": lambda: v.with_listed_flag(t.claims, t.directory),
+    }
+    # Plans are fixed when built, so these keep the broadcast path.
+    broadcast = {name: job() for name, job in jobs.items()}
+    monkeypatch.setattr(v, "fits_broadcast", lambda df, *args: False)
+    for name, job in jobs.items():
+        shuffled = job()
+        assert "_left_key" in shuffled._jdf.queryExecution().sparkPlan().toString()
+        assert shuffled.exceptAll(broadcast[name]).count() == 0
+        assert broadcast[name].exceptAll(shuffled).count() == 0
