@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions import epoch_micros
 from rxledger.operators.joins import join_salting_nulls
+from rxledger.operators.medians import running_counts_by
 
 
 def reversal_tally(reversals: DataFrame) -> DataFrame:
@@ -96,8 +97,11 @@ def reversal_lag_by_drug(claims: DataFrame, reversals: DataFrame) -> DataFrame:
 
     The pairs are never built. Reversal times are summarised per claim id (count,
     sum, min and max of epoch seconds), each claim row joins that one-row summary,
-    and the lag statistics follow by arithmetic. Only claim rows timed after their
-    earliest reversal need the per-time detail to count negative lags.
+    and the lag statistics follow by arithmetic. Negative lags need, for each
+    distinct claim time after its id's earliest reversal, the number of the id's
+    reversals timed strictly before it: reversal times and those claim times are
+    ranked together per id with :func:`running_counts_by`, so neither a pair nor a
+    whole hot id ever meets in one task.
     """
     r = reversals.where(F.col("claim_id").isNotNull() & F.col("timestamp").isNotNull()).select(
         "claim_id", F.floor(epoch_micros("timestamp") / F.lit(1_000_000)).alias("rs")
@@ -111,18 +115,23 @@ def reversal_lag_by_drug(claims: DataFrame, reversals: DataFrame) -> DataFrame:
     c = claims.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull()).select(
         "id", "ndc", F.floor(epoch_micros("timestamp") / F.lit(1_000_000)).alias("cs")
     )
-    joined = c.join(per_id, c["id"] == per_id["claim_id"], "inner")
-
-    # Negative lags: only claims timed after the earliest reversal of their id need
-    # the reversal times themselves; claim rows sharing (id, time) share the count.
-    early = joined.where(F.col("cs") > F.col("min_rs")).select("id", "cs").distinct()
-    per_time = r.groupBy("claim_id", "rs").agg(F.count(F.lit(1)).alias("k"))
-    negatives = (
-        early.join(per_time, (early["id"] == per_time["claim_id"]) & (per_time["rs"] < early["cs"]), "inner")
-        .groupBy("id", "cs")
-        .agg(F.sum("k").alias("negative"))
+    joined = join_salting_nulls(c, ["id"], per_id, ["claim_id"], "inner").select(
+        "id", "ndc", "cs", "n", "sum_rs", "min_rs", "max_rs"
     )
-    rows = joined.join(negatives, ["id", "cs"], "left")
+
+    # A claim time sorts before reversals at the same second (kind 0 before 1), so
+    # its running count covers exactly the reversals timed strictly earlier.
+    probes = joined.where(F.col("cs") > F.col("min_rs")).select(
+        "id", F.col("cs").alias("t"), F.lit(0).alias("kind"), F.lit(0).cast("long").alias("k")
+    ).distinct()
+    times = r.groupBy("claim_id", "rs").agg(F.count(F.lit(1)).alias("k")).select(
+        F.col("claim_id").alias("id"), F.col("rs").alias("t"), F.lit(1).alias("kind"), "k"
+    )
+    ranked = running_counts_by(probes.unionByName(times), "id", ["t", "kind"], "k")
+    negatives = ranked.where(F.col("kind") == 0).select(
+        F.col("id").alias("_neg_id"), F.col("t").alias("_neg_cs"), F.col("_first").alias("negative")
+    )
+    rows = join_salting_nulls(joined, ["id", "cs"], negatives, ["_neg_id", "_neg_cs"], "left")
     return rows.groupBy("ndc").agg(
         F.sum("n").alias("pairs"),
         F.coalesce(F.sum("negative"), F.lit(0)).cast("long").alias("negative_pairs"),

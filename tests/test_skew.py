@@ -111,3 +111,33 @@ def test_directory_joins_past_the_broadcast_bound_match(spark, odd_dir, monkeypa
         assert "_left_key" in shuffled._jdf.queryExecution().sparkPlan().toString()
         assert shuffled.exceptAll(broadcast[name]).count() == 0
         assert broadcast[name].exceptAll(shuffled).count() == 0
+
+
+def test_negative_lags_of_a_hot_id_match_all_pairs(spark):
+    from datetime import datetime, timedelta
+
+    base = datetime(2024, 1, 1)
+    # Made-up rows: one hot id with interleaved claim and reversal times, equal
+    # seconds on both sides, repeated times, plus a second id and a null id.
+    claim_rows = [(("hot" if i % 5 else "other"), f"d{i % 3}", base + timedelta(seconds=(i * 7) % 50)) for i in range(400)]
+    claim_rows += [(None, "d0", base), ("hot", "d1", None)]
+    reversal_rows = [("hot", base + timedelta(seconds=(j * 3) % 60)) for j in range(300)]
+    reversal_rows += [("other", base + timedelta(seconds=25)), (None, base)]
+    claims = spark.createDataFrame(
+        [(cid, ndc, ts, "10", "1.0", "f") for cid, ndc, ts in claim_rows],
+        "id string, ndc string, timestamp timestamp_ntz, npi string, price string, source_file string",
+    )
+    reversals = spark.createDataFrame(
+        [(f"r{j}", cid, ts) for j, (cid, ts) in enumerate(reversal_rows)],
+        "id string, claim_id string, timestamp timestamp_ntz",
+    )
+    got = {row.ndc: (row.pairs, row.negative_pairs) for row in r.reversal_lag_by_drug(claims, reversals).collect()}
+
+    expected = {}
+    for cid, ndc, cts in claim_rows:
+        for rid, rts in reversal_rows:
+            if cid is None or rid is None or cts is None or rid != cid:
+                continue
+            pairs, negative = expected.get(ndc, (0, 0))
+            expected[ndc] = (pairs + 1, negative + (rts < cts))
+    assert got == expected
