@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxledger.functions import DECIMAL_SUM_TYPE, decimal_sum, is_valid, month_start, round_half_up_10, unit_price
+from rxledger.operators.joins import join_salting_nulls
 from rxledger.operators.medians import exact_median_by
 from rxledger.operators.metrics import counted_with_reversals
 from rxledger.operators.reversals import attach_reversal_counts
@@ -195,6 +196,8 @@ def price_outlier_claims(claims: DataFrame, factor: float = 10.0) -> DataFrame:
     priced = claims.where(is_valid() & (F.col("quantity") > 0) & F.col("ndc").isNotNull()).withColumn(
         "unit_price", F.col("price") / F.col("quantity")
     )
-    medians = exact_median_by(priced, "ndc", "unit_price").withColumnRenamed("median", "drug_median")
-    flagged = priced.join(medians, "ndc").where(F.col("unit_price") > F.lit(factor) * F.col("drug_median"))
+    medians = exact_median_by(priced, "ndc", "unit_price").select(F.col("ndc").alias("_median_ndc"), F.col("median").alias("drug_median"))
+    flagged = join_salting_nulls(priced, ["ndc"], medians, ["_median_ndc"], "inner").where(
+        F.col("unit_price") > F.lit(factor) * F.col("drug_median")
+    )
     return flagged.select(*claims.columns, "unit_price", "drug_median")
