@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from rxledger.llm.decontaminate import mark_benchmark_passages
 from rxledger.llm.language_id import identify_language, train_language_model
+from rxledger.llm.near_duplicates import near_duplicate_groups
 from rxledger.llm.packing import pack_sequences
+from rxledger.llm.personal_data import KINDS, find_personal_data, spans_text
 from rxledger.llm.quality_classifier import score_quality, train_quality_model
 from rxledger.llm.quality_rules import judge_quality, language_references
+from rxledger.llm.repeated_passages import remove_repeated_passages
 from rxledger.llm.shards import shuffled_shards
 from rxledger.llm.text import split_words
 from rxledger.llm.toxicity import grade_toxicity, train_severity_model
@@ -95,3 +98,28 @@ def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     words = F.size(split_words(F.col("text")))
     return pack_sequences(docs.select("doc_id", F.when(words > 0, words + 1).otherwise(0).alias("length")), "doc_id", "length")
+
+
+def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document without passages of 50 words or more that an earlier one holds."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs).select("doc_id", "passages.n_words", "passages.n_removed", F.sha2("passages.kept", 256).alias("kept_sha256"))
+
+
+def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of near-equal documents of every document: 85 % of distinct runs of four words in common."""
+    return near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses, numbers and disclosing words found in every document."""
+    found = find_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    patterns = F.filter("personal", lambda s: s["rank"] < 4)
+    count = lambda kind: F.size(F.filter("personal", lambda s: s["rank"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(count, KINDS[:4]),
+        F.sha2(spans_text(patterns), 256).alias("base_sha256"),
+        spans_text(F.col("personal")).alias("spans"),
+        *map(count, KINDS[4:]),
+    )

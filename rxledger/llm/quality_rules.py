@@ -180,4 +180,6 @@ def judge_quality(
         failed.alias("base_failed"),
         (~failed & ~((F.col("__n") >= rules.min_judged_words) & far)).alias("kept"),
     )
-    return work.select(*columns, verdict.alias(into))
+    # A filter on the verdict must not be pushed below the arrays that it is made of: they would
+    # be built anew for every word. Spark leaves filters above a column that is not deterministic.
+    return work.select(*columns, F.when(F.monotonically_increasing_id() >= 0, verdict).alias(into))
