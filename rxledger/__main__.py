@@ -3,6 +3,7 @@
     python -m rxledger claim_metrics /data/claims_tables
     python -m rxledger --list
     python -m rxledger most_prescribed_quantities /data/claims_tables --out /data/out/quantities
+    python -m rxledger --files /in/claims /in/reversals /in/pharmacies --out /data/out/reports
 
 The data folder holds the tables as ``<name>.parquet``. Jobs that keep state or
 write reports use the folder named by ``spark.checkpoint.dir``.
@@ -13,6 +14,7 @@ from __future__ import annotations
 import argparse
 
 from rxledger.plans.catalog import JOBS
+from rxledger.plans.claim_reports import run_delivered_files
 from rxledger.session import build_session
 
 
@@ -22,7 +24,13 @@ def main() -> None:
     parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet")
     parser.add_argument("--out", help="write the result as JSON records here instead of printing it")
     parser.add_argument("--list", action="store_true", help="list the jobs")
+    parser.add_argument("--files", nargs=3, metavar=("CLAIMS", "REVERSALS", "PHARMACIES"), help="write all reports from these folders of delivered files to --out")
     args = parser.parse_args()
+    if args.files:
+        if not args.out:
+            parser.error("--files needs --out")
+        print(run_delivered_files(build_session(), *args.files, args.out))
+        return
     if args.list or not args.job:
         print("\n".join(sorted(JOBS)))
         return

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxledger.operators.components import connected_components
 from rxledger.operators.validity import chain_memberships, listed_pharmacies
-from rxledger.session import reliable_checkpoint
 
 __all__ = ["chain_memberships", "chain_overlap_groups", "listed_pharmacies", "multi_chain_pharmacies"]
 
@@ -21,43 +21,20 @@ def multi_chain_pharmacies(directory: DataFrame) -> DataFrame:
     return chains.where(F.size("chains") >= 2)
 
 
-def chain_overlap_groups(directory: DataFrame, max_iterations: int = 100) -> DataFrame:
+def chain_overlap_groups(directory: DataFrame) -> DataFrame:
     """Connected groups of chains linked through pharmacies listed under several chains.
 
-    Each chain starts labelled with its own name; every round gives each pharmacy
-    the smallest label among its chains and then each chain the smallest label among
-    its pharmacies. Labels only decrease, and the loop stops when a round changes
-    none, so each group ends labelled with its smallest chain name. No pairs of
-    chains are ever enumerated.
+    Chains and pharmacies are the nodes of a graph and memberships its links, so no
+    pairs of chains are ever enumerated. Each group is named after its smallest chain;
+    a chain without pharmacies is a group of its own.
     """
-    memberships = (
-        chain_memberships(directory).where(F.col("chain").isNotNull() & F.col("npi").isNotNull()).persist()
-    )
-    labels = reliable_checkpoint(
-        directory.where(F.col("chain").isNotNull()).select("chain").distinct().withColumn("group_name", F.col("chain"))
-    )
-    for _ in range(max_iterations):
-        per_npi = memberships.join(labels, "chain").groupBy("npi").agg(F.min("group_name").alias("_label"))
-        per_chain = memberships.join(per_npi, "npi").groupBy("chain").agg(F.min("_label").alias("_label"))
-        updated = labels.join(per_chain, "chain", "left").select(
-            "chain", F.least(F.col("group_name"), F.coalesce(F.col("_label"), F.col("group_name"))).alias("group_name")
-        )
-        updated = reliable_checkpoint(updated)
-        changed = updated.join(labels.withColumnRenamed("group_name", "_old"), "chain").where(
-            F.col("group_name") != F.col("_old")
-        )
-        labels = updated
-        if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"chain groups did not settle within {max_iterations} rounds")
-    sizes = (
-        memberships.join(labels, "chain")
-        .groupBy("group_name")
-        .agg(F.count_distinct("npi").alias("pharmacies"))
-    )
-    result = labels.join(sizes, "group_name", "left").select(
-        "chain", "group_name", F.coalesce(F.col("pharmacies"), F.lit(0)).cast("long").alias("pharmacies")
-    )
-    memberships.unpersist()
-    return result
+    named = directory.where(F.col("chain").isNotNull())
+    memberships = chain_memberships(named).where(F.col("npi").isNotNull())
+    # The prefixes keep both kinds of nodes apart and put chains first.
+    chain, pharmacy = F.concat(F.lit("c"), "chain"), F.concat(F.lit("p"), "npi")
+    groups = connected_components(memberships.select(chain.alias("a"), pharmacy.alias("b")), "a", "b")
+    groups = groups.select("node", F.substring("component", 2, 1 << 30).alias("group_name"))
+    sizes = groups.where(F.col("node").startswith("p")).groupBy("group_name").agg(F.count("*").alias("pharmacies"))
+    chains = named.select("chain").distinct().join(groups, chain == groups["node"], "left")
+    chains = chains.select("chain", F.coalesce("group_name", "chain").alias("group_name"))
+    return chains.join(sizes, "group_name", "left").select("chain", "group_name", F.coalesce("pharmacies", F.lit(0)).cast("long").alias("pharmacies"))

@@ -166,16 +166,9 @@ def latest_reversals(reversals: DataFrame) -> DataFrame:
     return _latest_winners(keyed).join(copies, "id").select(*_REVERSAL_COLUMNS, "copies")
 
 
-def merge_latest_reversals(
-    current: DataFrame, merged_files: DataFrame, batch: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch of reversal rows into a current-reversals table.
-
-    Rows of files listed in ``merged_files`` are skipped, so merging a batch twice
-    changes nothing. Returns the new table and the new list of merged files.
-    """
-    fresh = batch.where(F.col("id").isNotNull()).select(*_REVERSAL_COLUMNS).join(merged_files, "source_file", "left_anti")
-    fresh = fresh.select(*_REVERSAL_COLUMNS)
+def merge_latest_reversals(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """The current-reversals table ``current`` with the rows of ``batch`` merged in."""
+    fresh = batch.where(F.col("id").isNotNull()).select(*_REVERSAL_COLUMNS)
     added = fresh.groupBy("id").agg(F.count(F.lit(1)).alias("_added"))
     winners = _latest_winners(current.select(*_REVERSAL_COLUMNS).unionByName(fresh))
     copies = (
@@ -183,6 +176,4 @@ def merge_latest_reversals(
         .join(added, "id", "full")
         .select("id", (F.coalesce("_before", F.lit(0)) + F.coalesce("_added", F.lit(0))).alias("copies"))
     )
-    table = winners.join(copies, "id").select(*_REVERSAL_COLUMNS, "copies")
-    files = merged_files.unionByName(fresh.select("source_file").distinct()).distinct()
-    return table, files
+    return winners.join(copies, "id").select(*_REVERSAL_COLUMNS, "copies")

@@ -1,6 +1,6 @@
 """Approximate per-drug statistics with stated error bounds.
 
-Distinct counts use HyperLogLog++ sketches and quantiles the Greenwald-Khanna
+Distinct counts use HyperLogLog sketches, which are near exact for small groups, and quantiles the Greenwald-Khanna
 summary behind ``percentile_approx``; both merge partial sketches across
 partitions, so a drug holding a third of all rows costs one sketch, not one task
 full of rows.
@@ -13,27 +13,27 @@ from pyspark.sql import functions as F
 
 from rxledger.functions import is_valid, zero_normalized
 
-# Relative standard deviation of the distinct-count sketches: a 5 % bound is five
-# standard deviations away.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the registers of the distinct-count sketches. The relative standard
+# deviation is 0.7 %, so a 5 % bound is seven standard deviations away.
+DISTINCT_LG_REGISTERS = 14
 
 # Rank accuracy of the quantile summary: ranks are off by at most rows / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_claims_per_drug(claims: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_claims_per_drug(claims: DataFrame, lg_registers: int = DISTINCT_LG_REGISTERS) -> DataFrame:
     """Per drug: exact rows and the estimated number of distinct non-null claim ids."""
     return claims.groupBy("ndc").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("id", rsd).cast("double").alias("distinct_ids_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_registers)).cast("double").alias("distinct_ids_est"),
     )
 
 
-def approx_distinct_pharmacies_per_drug(claims: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_pharmacies_per_drug(claims: DataFrame, lg_registers: int = DISTINCT_LG_REGISTERS) -> DataFrame:
     """Per drug: exact rows and the estimated number of distinct non-null pharmacy ids."""
     return claims.groupBy("ndc").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("npi", rsd).cast("double").alias("pharmacies_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("npi", lg_registers)).cast("double").alias("pharmacies_est"),
     )
 
 

@@ -37,15 +37,9 @@ def current_claim_versions(claims: DataFrame) -> DataFrame:
     return _winners(keyed).join(counts, "id").select(*CLAIM_COLUMNS, "versions")
 
 
-def merge_claim_versions(current: DataFrame, merged_files: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch of claim files into a current-versions table.
-
-    ``merged_files`` lists the ``source_file`` values already merged; their rows in
-    ``batch`` are skipped, so merging a batch twice changes nothing. Returns the new
-    table and the new list of merged files.
-    """
-    fresh = batch.where(F.col("id").isNotNull()).select(*CLAIM_COLUMNS).join(merged_files, "source_file", "left_anti")
-    fresh = fresh.select(*CLAIM_COLUMNS)
+def merge_claim_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """The current-versions table ``current`` with the claim rows of ``batch`` merged in."""
+    fresh = batch.where(F.col("id").isNotNull()).select(*CLAIM_COLUMNS)
     added = fresh.groupBy("id").agg(F.count(F.lit(1)).alias("_added"))
     winners = _winners(current.select(*CLAIM_COLUMNS).unionByName(fresh))
     counts = (
@@ -53,9 +47,7 @@ def merge_claim_versions(current: DataFrame, merged_files: DataFrame, batch: Dat
         .join(added, "id", "full")
         .select("id", (F.coalesce("_before", F.lit(0)) + F.coalesce("_added", F.lit(0))).alias("versions"))
     )
-    table = winners.join(counts, "id").select(*CLAIM_COLUMNS, "versions")
-    files = merged_files.unionByName(fresh.select("source_file").distinct()).distinct()
-    return table, files
+    return winners.join(counts, "id").select(*CLAIM_COLUMNS, "versions")
 
 
 def duplicate_claim_ids(claims: DataFrame) -> DataFrame:

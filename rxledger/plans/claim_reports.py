@@ -24,6 +24,7 @@ from rxledger.sources.sinks import (
     read_json_report,
     write_json_report,
 )
+from rxledger.sources.claim_files import read_claim_files, read_pharmacy_csv, read_reversal_files
 from rxledger.sources.tables import ClaimTables, read_directory, read_table
 from rxledger.operators.metrics import normalize_metric_report
 
@@ -69,6 +70,13 @@ def run_claim_reports(
     return run_dir
 
 
+def run_delivered_files(spark: SparkSession, claims_dir: str, reversals_dir: str, pharmacies_dir: str, out_dir: str) -> str:
+    """Write all reports from folders of delivered claim, reversal and pharmacy files."""
+    return run_claim_reports(
+        read_claim_files(spark, claims_dir), read_reversal_files(spark, reversals_dir), read_pharmacy_csv(spark, pharmacies_dir), out_dir
+    )
+
+
 def read_claim_report(spark: SparkSession, out_dir: str, report: str) -> DataFrame:
     """Read one report of the latest published run under ``out_dir``."""
     schemas = {

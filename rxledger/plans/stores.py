@@ -10,9 +10,12 @@ versions) are written as a new version folder and then published (see
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxledger.operators import batches as b
@@ -46,8 +49,8 @@ def _fields(schema: T.StructType) -> list[str]:
 
 
 def store_by_file(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
-    """Store ``df`` partitioned by file at ``path`` and return the stored table."""
-    write_partitioned_parquet(df, path, "source_file")
+    """Store ``df``, a complete table, partitioned by file at ``path`` and return the stored table."""
+    write_partitioned_parquet(df, path, "source_file", replace_all=True)
     return df.sparkSession.read.schema(schema).parquet(path).select(*_fields(schema))
 
 
@@ -185,51 +188,53 @@ def _publish_tables(spark: SparkSession, store_dir: str, tables: dict[str, DataF
     return run_dir
 
 
-_FILES_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
+_BATCHES_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType())])
 _CLAIM_VERSIONS_SCHEMA = T.StructType([*CLAIMS_SCHEMA.fields, T.StructField("versions", T.LongType())])
 _REVERSAL_VERSIONS_SCHEMA = T.StructType([*REVERSALS_SCHEMA.fields, T.StructField("copies", T.LongType())])
 
 
-def upsert_claim_versions(store_dir: str, batch: DataFrame) -> DataFrame:
-    """Merge a batch of claim rows into the current-claims table stored under ``store_dir``."""
+def _upsert(store_dir: str, batch: DataFrame, batch_id: str, schema: T.StructType, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Merge ``batch`` into the stored table, unless a batch of that id has been merged before."""
     spark = batch.sparkSession
-    current = _published(spark, store_dir, "table", _CLAIM_VERSIONS_SCHEMA)
-    merged = _published(spark, store_dir, "files", _FILES_SCHEMA)
+    current = _published(spark, store_dir, "table", schema)
+    merged = _published(spark, store_dir, "batches", _BATCHES_SCHEMA)
     if current is None or merged is None:
-        current = spark.createDataFrame([], _CLAIM_VERSIONS_SCHEMA)
-        merged = spark.createDataFrame([], _FILES_SCHEMA)
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        table, files = vs.merge_claim_versions(current, merged, batch)
-        run_dir = _publish_tables(spark, store_dir, {"table": table, "files": files})
-    finally:
-        batch.unpersist()
-    return spark.read.schema(_CLAIM_VERSIONS_SCHEMA).parquet(f"{run_dir}/table")
+        current, merged = spark.createDataFrame([], schema), spark.createDataFrame([], _BATCHES_SCHEMA)
+    elif not merged.where(F.col("batch_id") == batch_id).isEmpty():
+        return current
+    merged = merged.unionByName(spark.createDataFrame([(batch_id,)], _BATCHES_SCHEMA))
+    run_dir = _publish_tables(spark, store_dir, {"table": merge(current, batch), "batches": merged})
+    return spark.read.schema(schema).parquet(f"{run_dir}/table")
+
+
+def _replace(store_dir: str, table: DataFrame, schema: T.StructType) -> DataFrame:
+    """Publish ``table``, computed from all rows, as the new stored version."""
+    run_dir = _publish_tables(table.sparkSession, store_dir, {"table": table})
+    return table.sparkSession.read.schema(schema).parquet(f"{run_dir}/table")
+
+
+def upsert_claim_versions(store_dir: str, batch: DataFrame, batch_id: str) -> DataFrame:
+    """Merge a batch of claim rows into the current-claims table stored under ``store_dir``.
+
+    The rows of one delivered file may come in several batches. A batch sent again
+    under the same ``batch_id`` changes nothing.
+    """
+    return _upsert(store_dir, batch, batch_id, _CLAIM_VERSIONS_SCHEMA, vs.merge_claim_versions)
 
 
 def current_claim_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return upsert_claim_versions(job_dir(spark, "current_claim_versions", tables_dir), read_claims(spark, tables_dir))
+    table = vs.current_claim_versions(read_claims(spark, tables_dir))
+    return _replace(job_dir(spark, "current_claim_versions", tables_dir, layout="2"), table, _CLAIM_VERSIONS_SCHEMA)
 
 
-def upsert_latest_reversals(store_dir: str, batch: DataFrame) -> DataFrame:
-    """Merge a batch of reversal rows into the current-reversals table stored under ``store_dir``."""
-    spark = batch.sparkSession
-    current = _published(spark, store_dir, "table", _REVERSAL_VERSIONS_SCHEMA)
-    merged = _published(spark, store_dir, "files", _FILES_SCHEMA)
-    if current is None or merged is None:
-        current = spark.createDataFrame([], _REVERSAL_VERSIONS_SCHEMA)
-        merged = spark.createDataFrame([], _FILES_SCHEMA)
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        table, files = r.merge_latest_reversals(current, merged, batch)
-        run_dir = _publish_tables(spark, store_dir, {"table": table, "files": files})
-    finally:
-        batch.unpersist()
-    return spark.read.schema(_REVERSAL_VERSIONS_SCHEMA).parquet(f"{run_dir}/table")
+def upsert_latest_reversals(store_dir: str, batch: DataFrame, batch_id: str) -> DataFrame:
+    """Merge a batch of reversal rows into the stored current reversals; see :func:`upsert_claim_versions`."""
+    return _upsert(store_dir, batch, batch_id, _REVERSAL_VERSIONS_SCHEMA, r.merge_latest_reversals)
 
 
 def latest_reversals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return upsert_latest_reversals(job_dir(spark, "latest_reversals", tables_dir), read_reversals(spark, tables_dir))
+    table = r.latest_reversals(read_reversals(spark, tables_dir))
+    return _replace(job_dir(spark, "latest_reversals", tables_dir, layout="2"), table, _REVERSAL_VERSIONS_SCHEMA)
 
 
 __all__ = [name for name in dir() if name.endswith("_job")] + [

@@ -25,9 +25,14 @@ _FAIL_ON_BAD_JSON = {"mode": "FAILFAST"}
 def claim_elements(batches: DataFrame) -> DataFrame:
     """One row per array element of each file body: ``source_file, element`` (raw JSON).
 
-    ``[]`` gives no rows; pretty-printed and one-line bodies give the same rows.
+    ``[]`` and a null body give no rows; pretty-printed and one-line bodies give the same
+    rows. Any other body that is not one JSON value, such as an empty one, fails the job.
     """
-    elements = F.from_json("body", T.ArrayType(T.StringType()), _FAIL_ON_BAD_JSON)
+    # The JSON reader alone would overlook an empty body, text after the array and loose syntax.
+    is_json = F.col("body").isNull() | F.try_parse_json("body").isNotNull()
+    bad = F.raise_error(F.concat(F.lit("not valid JSON: "), F.coalesce("source_file", F.lit("a file without a name"))))
+    body = F.when(is_json, F.col("body")).otherwise(bad.cast("string"))
+    elements = F.from_json(body, T.ArrayType(T.StringType()), _FAIL_ON_BAD_JSON)
     return batches.select("source_file", F.explode(elements).alias("element"))
 
 

@@ -27,16 +27,18 @@ def stream_quantity_counts(
 ) -> StreamingQuery:
     """Keep per-file quantity counts current as claim files arrive.
 
-    Each micro-batch counts its own files (a file's rows arrive together, so the
-    rule on ids shared with invalid rows applies within the batch) and stores the
-    counts in those files' partitions. A replayed batch rewrites the same
-    partitions, so no file is counted twice.
+    The rows of a delivered file may arrive in several micro-batches. Each batch
+    counts the files that it touches anew from all their rows so far, and replaces
+    their partitions, so no row is lost and a replayed batch changes nothing.
     """
 
     def store(batch: DataFrame, epoch_id: int) -> None:
-        write_partitioned_parquet(quantity_counts_by_file(batch), counts_dir, "source_file")
+        touched = batch.select("source_file").distinct()
+        so_far = batch.sparkSession.read.schema(CLAIMS_SCHEMA).parquet(claims_path)
+        counts = quantity_counts_by_file(so_far.join(touched, "source_file", "left_semi"))
+        write_partitioned_parquet(counts, counts_dir, "source_file")
 
-    claims = read_stream(spark, claims_path, CLAIMS_SCHEMA, max_files_per_trigger=1)
+    claims = read_stream(spark, claims_path, CLAIMS_SCHEMA)
     query = (
         claims.writeStream.foreachBatch(store)
         .option("checkpointLocation", checkpoint_dir)
@@ -72,7 +74,7 @@ def stream_weekly_drug_fills(
     row per drug and week, which grows with the calendar, not with the claims;
     each micro-batch publishes the complete table as a new version.
     """
-    claims = read_stream(spark, claims_path, CLAIMS_SCHEMA, max_files_per_trigger=1)
+    claims = read_stream(spark, claims_path, CLAIMS_SCHEMA)
     weekly = (
         claims.where(is_valid() & F.col("timestamp").isNotNull())
         .groupBy("ndc", week_start("timestamp").alias("week"))

@@ -13,12 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 STREAM_LAYOUT = "2"
 
 
-def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Stream the Parquet files under ``path`` (a folder or a glob), oldest first."""
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return spark.readStream.schema(schema).option("latestFirst", "false").parquet(path)
 
 
 def run(query: StreamingQuery, until_done: bool) -> StreamingQuery:

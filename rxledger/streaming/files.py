@@ -23,7 +23,7 @@ def stream_claim_batch_ingest(
     restart neither loses nor duplicates files. A body that is not valid JSON
     fails the stream.
     """
-    rows = ingest_claim_batches(read_stream(spark, batches_path, CLAIM_BATCHES_SCHEMA, max_files_per_trigger=1))
+    rows = ingest_claim_batches(read_stream(spark, batches_path, CLAIM_BATCHES_SCHEMA))
     query = (
         rows.writeStream.format("parquet")
         .option("path", sink_dir)
@@ -44,7 +44,7 @@ def stream_claim_quarantine(
     until_done: bool = True,
 ) -> StreamingQuery:
     """Append invalid claims of listed pharmacies to the quarantine, one folder per file."""
-    claims = read_stream(spark, claims_path, CLAIMS_SCHEMA, max_files_per_trigger=1)
+    claims = read_stream(spark, claims_path, CLAIMS_SCHEMA)
     rows = quarantine_rows(known_pharmacy_claims(invalid_claims(claims), directory))
     query = (
         rows.writeStream.format("json")

@@ -93,8 +93,8 @@ def stream_claim_metrics(
     version; a replayed micro-batch rebuilds the same version. Sums are decimals,
     so the totals equal the batch job's exactly, whatever the arrival order.
     """
-    claims = read_stream(spark, claims_path, CLAIMS_SCHEMA, max_files_per_trigger=1)
-    reversals = read_stream(spark, reversals_path, REVERSALS_SCHEMA, max_files_per_trigger=1)
+    claims = read_stream(spark, claims_path, CLAIMS_SCHEMA)
+    reversals = read_stream(spark, reversals_path, REVERSALS_SCHEMA)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         changes = batch
@@ -144,8 +144,8 @@ def stream_reversal_matches(
     claim that arrived earlier and a claim finds an earlier reversal. Each pair is
     written once; the file sink's log makes restarts exactly once.
     """
-    claims = read_stream(spark, claims_path, CLAIMS_SCHEMA, max_files_per_trigger=1)
-    reversals = read_stream(spark, reversals_path, REVERSALS_SCHEMA, max_files_per_trigger=1)
+    claims = read_stream(spark, claims_path, CLAIMS_SCHEMA)
+    reversals = read_stream(spark, reversals_path, REVERSALS_SCHEMA)
     ids = reversals.where(F.col("claim_id").isNotNull()).select(F.col("claim_id").alias("_rev_claim_id"))
     pairs = claims.join(ids, claims["id"] == ids["_rev_claim_id"], "inner").select(
         *CLAIM_COLUMNS, F.lit(1).alias("reverted")
@@ -161,10 +161,13 @@ def stream_reversal_matches(
     return run(query, until_done)
 
 
-def current_reversal_matches(pairs: DataFrame, claims: DataFrame, reversals: DataFrame) -> DataFrame:
-    """The pairs found so far plus, flagged 0, every claim row no reversal names yet."""
-    named = reversals.where(F.col("claim_id").isNotNull()).select(F.col("claim_id").alias("_rev_claim_id")).distinct()
-    unpaired = claims.join(named, claims["id"] == named["_rev_claim_id"], "left_anti").select(
+def current_reversal_matches(pairs: DataFrame, claims: DataFrame) -> DataFrame:
+    """The pairs found so far plus, flagged 0, every claim row whose id is in no pair yet.
+
+    A reversal that the stream has not read yet hides no claim.
+    """
+    paired = pairs.select(F.col("id").alias("_paired_id")).distinct()
+    unpaired = claims.join(paired, claims["id"] == paired["_paired_id"], "left_anti").select(
         *CLAIM_COLUMNS, F.lit(0).alias("reverted")
     )
     return pairs.select(*CLAIM_COLUMNS, F.col("reverted").cast("int")).unionByName(unpaired)
@@ -192,5 +195,4 @@ def streaming_reversal_matches_job(spark: SparkSession, tables_dir: str) -> Data
     return current_reversal_matches(
         pairs.parquet(f"{out}/pairs"),
         spark.read.schema(CLAIMS_SCHEMA).parquet(claims_path),
-        spark.read.schema(REVERSALS_SCHEMA).parquet(reversals_path),
     )

@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from rxledger.operators.batches import claim_batch_file_audit
+from rxledger.plans.claim_reports import read_claim_report, run_delivered_files
 from rxledger.schemas import CLAIM_BATCHES_SCHEMA
 from rxledger.sources.claim_files import ingest_claim_batches, read_claim_files, read_pharmacy_csv
 
@@ -134,3 +135,26 @@ def test_union_batches_aligns_by_name(spark):
     b = spark.createDataFrame([(2, "y")], "n int, id string")
     c = spark.createDataFrame([("z",)], "id string")
     assert sorted(tuple(r) for r in union_batches(a, b, c).collect()) == [("x", 1), ("y", 2), ("z", None)]
+
+
+@pytest.mark.parametrize("body", ["", "  ", "[] []", '[{"id": "a"}] tail', "[{'id': 'a'}]", '[{"price": NaN}]', "[{"])
+def test_a_body_that_is_not_json_fails(spark, body):
+    with pytest.raises(Exception, match="not valid JSON"):
+        ingest_claim_batches(_batches(spark, {"bad.json": body})).collect()
+
+
+def test_reports_from_delivered_files_equal_those_from_tables(spark, tmp_path):
+    elements = [{**ELEMENT, "id": f"e{i}", "quantity": i % 3, "price": i - 1} for i in range(8)]
+    for name, text in {
+        "claims/a.json": json.dumps(elements[:5]),
+        "claims/b.json": json.dumps(elements[5:]),
+        "reversals/r.json": json.dumps([{"id": "r1", "claim_id": "e3", "timestamp": "2024-03-02T00:00:00"}]),
+        "pharmacies/p.csv": "chain,npi\nhill,0000000042\n",
+    }.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    run_delivered_files(spark, *[str(tmp_path / d) for d in ("claims", "reversals", "pharmacies", "out")])
+    (row,) = read_claim_report(spark, str(tmp_path / "out"), "claim_metrics").collect()
+    # e0 has a negative price and e3 is reversed; six claims with 1+2+1+2+0+1 units remain.
+    assert (row.reverted, row.fills, row.total_price) == (1, 6, 0 + 1 + 3 + 4 + 5 + 6)
+    assert read_claim_report(spark, str(tmp_path / "out"), "quarantine").count() == 1

@@ -11,6 +11,7 @@ from rxledger.operators import quantities as q
 from rxledger.operators import reversals as r
 from rxledger.operators import validity as v
 from rxledger.operators import versions as vs
+from rxledger.plans import stores
 from rxledger.sources.tables import ClaimTables
 
 
@@ -53,30 +54,22 @@ def test_merged_file_counts_equal_the_counts(odd):
     _same(merged, q.prescribed_quantity_counts(odd.claims))
 
 
-def _file_batches(df, parts):
-    files = sorted(row.source_file for row in df.select("source_file").distinct().collect())
-    return [df.where(F.col("source_file").isin(files[i::parts])) for i in range(parts)]
+def _row_batches(df, parts):
+    """Rows dealt by hash, so that each delivered file is spread over all batches."""
+    return [df.where(F.pmod(F.hash(*df.columns), F.lit(parts)) == i) for i in range(parts)]
 
 
 @pytest.mark.parametrize("order", [[0, 1, 2], [2, 0, 1]])
-def test_claim_versions_merged_in_batches_equal_one_pass(spark, odd, order):
-    claims = odd.claims
-    schema = "id string, ndc string, npi string, quantity double, price double, timestamp timestamp_ntz, source_file string, versions bigint"
-    table, files = spark.createDataFrame([], schema), spark.createDataFrame([], "source_file string")
-    batches = _file_batches(claims, 3)
+def test_claim_versions_merged_in_batches_equal_one_pass(odd, tmp_path, order):
+    batches = _row_batches(odd.claims, 3)
     for i in order + [order[0]]:
-        table, files = vs.merge_claim_versions(table, files, batches[i])
-        table, files = table.cache(), files.cache()
-    _same(table, vs.current_claim_versions(claims))
-
-
-def test_latest_reversals_merged_in_batches_equal_one_pass(spark, odd):
-    schema = "id string, claim_id string, timestamp timestamp_ntz, source_file string, copies bigint"
-    table, files = spark.createDataFrame([], schema), spark.createDataFrame([], "source_file string")
-    batches = _file_batches(odd.reversals, 2)
-    for batch in batches[::-1] + batches:
-        table, files = r.merge_latest_reversals(table, files, batch)
-        table, files = table.cache(), files.cache()
+        table = stores.upsert_claim_versions(str(tmp_path), batches[i], f"batch {i}")
+    _same(table, vs.current_claim_versions(odd.claims))
+
+
+def test_latest_reversals_merged_in_batches_equal_one_pass(odd, tmp_path):
+    for i, batch in [*enumerate(_row_batches(odd.reversals, 2))] * 2:
+        table = stores.upsert_latest_reversals(str(tmp_path), batch, f"batch {i}")
     _same(table, r.latest_reversals(odd.reversals))
 
 

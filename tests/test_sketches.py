@@ -72,3 +72,9 @@ def test_top_quantities_within_counting_bounds(spark, odd_dir, rows):
         for quantity, exact in c.items():
             if exact > fifth + 0.002 * n:
                 assert quantity in listed[ndc]
+
+
+def test_small_drugs_keep_the_five_percent_bound(spark):
+    claims = spark.range(19 * 3000).selectExpr("cast(id % 3000 as string) ndc", "concat('id ', id) id", "concat('npi ', id) npi")
+    assert s.approx_claims_per_drug(claims).where("abs(distinct_ids_est - 19) > 0.95").isEmpty()
+    assert s.approx_distinct_pharmacies_per_drug(claims).where("abs(pharmacies_est - 19) > 0.95").isEmpty()
