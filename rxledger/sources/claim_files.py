@@ -29,7 +29,9 @@ def claim_elements(batches: DataFrame) -> DataFrame:
     rows. Any other body that is not one JSON value, such as an empty one, fails the job.
     """
     # The JSON reader alone would overlook an empty body, text after the array and loose syntax.
-    is_json = F.col("body").isNull() | F.try_parse_json("body").isNotNull()
+    # One value is one that fits both into an object and into an array.
+    fits = lambda before, after: F.try_parse_json(F.concat(F.lit(before), "body", F.lit(after))).isNotNull()
+    is_json = F.col("body").isNull() | (fits('{"body":', "}") & fits("[", "]"))
     bad = F.raise_error(F.concat(F.lit("not valid JSON: "), F.coalesce("source_file", F.lit("a file without a name"))))
     body = F.when(is_json, F.col("body")).otherwise(bad.cast("string"))
     elements = F.from_json(body, T.ArrayType(T.StringType()), _FAIL_ON_BAD_JSON)

@@ -12,7 +12,7 @@ from rxledger.operators.quantities import most_prescribed_quantities
 from rxledger.operators.quarantine import claim_quarantine
 from rxledger.operators.reversals import claim_reversal_matches
 from rxledger.operators.timeline import weekly_drug_fills
-from rxledger.schemas import CLAIM_BATCHES_SCHEMA, CLAIMS_SCHEMA, REVERSALS_SCHEMA
+from rxledger.schemas import CLAIM_BATCHES_SCHEMA, CLAIMS_SCHEMA
 from rxledger.sources.claim_files import ingest_claim_batches
 from rxledger.sources.tables import ClaimTables
 from rxledger.streaming import aggregates as sa
@@ -67,8 +67,7 @@ def test_streams_over_staged_arrivals_equal_batch_jobs(spark, arrivals):
     _same(sr.current_claim_metrics(spark, str(root / "m")), claim_metrics(t.claims, t.reversals, t.directory))
     pairs = spark.read.parquet(str(root / "p"))
     _same(
-        sr.current_reversal_matches(pairs, spark.read.schema(CLAIMS_SCHEMA).parquet(claims_dir),
-                                    spark.read.schema(REVERSALS_SCHEMA).parquet(reversals_dir)),
+        sr.current_reversal_matches(pairs, spark.read.schema(CLAIMS_SCHEMA).parquet(claims_dir)),
         claim_reversal_matches(t.claims, t.reversals),
     )
     quarantine = spark.read.schema(claim_quarantine(t.claims, t.directory).schema).json(str(root / "q"))
