@@ -75,15 +75,21 @@ def _digest(hashes: np.ndarray) -> int:
     return int(np.sum(mixed ^ (mixed >> np.uint64(32)), dtype=np.uint64).astype(np.int64))
 
 
-def _frequent(docs: DataFrame, size: int) -> np.ndarray:
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            grams, n = np.unique(np.concatenate([shingles(t, size) for t in batch["text"]] or [np.zeros(0, np.int64)]), return_counts=True)
-            often = n >= FREQUENT_IN_BATCH
-            yield pd.DataFrame({"gram": grams[often], "n": n[often]})
+def _frequent(rows: DataFrame) -> np.ndarray:
+    """The most frequent n-grams, from those that each batch of ``rows`` reports as ``often``, ``times``."""
+    counted = rows.select(F.explode(F.arrays_zip("often", "times")).alias("c")).groupBy("c.often").agg(F.sum("c.times").alias("n"))
+    return np.array(sorted(r["often"] for r in counted.orderBy(F.desc("n"), "often").limit(MAX_FREQUENT).select("often").collect()), np.int64)
+
 
-    counted = docs.select("text").mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    return np.array(sorted(r["gram"] for r in counted.orderBy(F.desc("n"), "gram").limit(MAX_FREQUENT).select("gram").collect()), np.int64)
+def _fewer_links(links: DataFrame) -> DataFrame:
+    """Links with the same groups as ``links``, about one for each set.
+
+    A set joins the least of its partners, and so do the others. Near copies have much the
+    same partners, so those links are few.
+    """
+    partners = links.groupBy("a").agg(F.min("b").alias("least"), F.collect_set("b").alias("all"))
+    between = partners.select(F.explode("all").alias("a"), "least").where("a <> least").distinct()
+    return stored(partners.select("a", "least").union(between).withColumnRenamed("least", "b"), "fewer-links")
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -109,17 +115,21 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
     docs = df.select(F.col(key).alias("id"), F.col(text).alias("text"))
     context = df.sparkSession.sparkContext
 
-    @F.pandas_udf("n long, digest long")
+    @F.pandas_udf("n long, digest long, often array<long>, times array<long>")
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             sets = [shingles(t, size) for t in texts]
-            yield pd.DataFrame({"n": [len(s) for s in sets], "digest": [_digest(s) for s in sets]})
+            grams, n = np.unique(np.concatenate([*sets, np.zeros(0, np.int64)]), return_counts=True)
+            often = n >= FREQUENT_IN_BATCH
+            # The batch's first row carries its frequent n-grams.
+            first = lambda values: [values, *[None] * (len(sets) - 1)][: len(sets)]
+            yield pd.DataFrame({"n": [len(s) for s in sets], "digest": [_digest(s) for s in sets], "often": first(grams[often]), "times": first(n[often])})
 
     rows = stored(docs.select("id", describe("text").alias("s")).select("id", "s.*"), "shingle-sets")
     # The first document of each distinct set stands for all that share it.
     sets = stored(rows.where("n > 0 and id is not null").groupBy("digest").agg(F.min("id").alias("id")), "distinct-sets")
     salted = docs.where("id is not null and text is not null").select(F.xxhash64("id").alias("salt"), "text")
-    frequent = context.broadcast(_frequent(docs, size))
+    frequent = context.broadcast(_frequent(rows))
     heads = context.broadcast(hash_filter(sets.select(F.xxhash64("id").alias("place")), "place"))
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -179,7 +189,7 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
     # Sets that link with the head of one of their lists join its group.
     head = lists.groupBy("gram").agg(F.min_by(F.struct(*columns[1:]), F.struct("digest")).alias("h")).select("gram", "h.*")
     near = lists.alias("x").join(head.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.digest") > F.col("y.digest")) & _may_link("x", "y", percent))
-    links = verified(near.select(F.col("x.digest").alias("a"), F.col("y.digest").alias("b")))
+    links = _fewer_links(verified(near.select(F.col("x.digest").alias("a"), F.col("y.digest").alias("b"))))
     groups = stored(connected_components(links, "a", "b"), "first-groups")
     # Then only pairs of different groups are open.
     labelled = stored(
