@@ -23,15 +23,14 @@ COMMON_WORDS = {
     "es": "de la que el en y los se del las un por con no una su para es al lo".split(),
 }
 
-# Character classes as patterns; what is left is "other", mostly lower-case letters.
-PATTERNS = {
-    "space": r"[\x20\x09-\x0D]+",
-    "digit": r"[0-9]+",
-    "symbol": r"[#*$%&|<>]+",
-    "point": r"[.,;:!?'\"()-]+",
-    "upper": r"\p{Lu}+",
+# Character classes in patterns. Besides them there are spaces, and "other": mostly small letters.
+CHARACTERS = {
+    "digit": r"0-9",
+    "symbol": r"#*$%&|<>",
+    "point": r".,;:!?'\"()\-",
+    "upper": r"\p{Lu}",
 }
-CLASSES = (*PATTERNS, "other")
+CLASSES = ("space", *CHARACTERS, "other")
 
 
 @dataclass(frozen=True)
@@ -55,31 +54,30 @@ class LanguageReference:
 
 
 def _histograms(df: DataFrame, text: str) -> DataFrame:
-    """Add ``__length``, the character classes and ``__common``, the common words with their counts."""
+    """Add ``__words``, ``__length``, the character classes and ``__found``, the common words in order.
+
+    A common word counts as prose writes it: in small letters, capitalised or in capitals.
+    """
     body = F.coalesce(F.col(text), F.lit(""))
-    length = F.length(body)
-    listed = sorted({w for words in COMMON_WORDS.values() for w in words})
-    df = df.withColumns(
-        {
-            "__length": length,
-            **{f"__{c}": length - F.length(F.regexp_replace(body, p, "")) for c, p in PATTERNS.items()},
-            "__found": F.sort_array(F.filter(split_words(F.lower(body)), lambda w: w.isin(listed))),
-        }
-    )
+    written = {form for words in COMMON_WORDS.values() for w in words for form in (w, w.capitalize(), w.upper())}
+    df = df.withColumns({"__words": split_words(F.col(text)), "__length": F.length(body)})
+    # One pass over the text finds the few characters of all patterns, which are then told apart.
+    df = df.withColumn("__marks", F.regexp_replace(body, f"[^{''.join(CHARACTERS.values())}]+", ""))
+    counts = {c: F.length("__marks") - F.length(F.regexp_replace("__marks", f"[{p}]+", "")) for c, p in CHARACTERS.items()}
+    counts["space"] = F.col("__length") - F.length(F.array_join("__words", ""))
+    df = df.withColumns({f"__{c}": n for c, n in counts.items()})
+    found = F.sort_array(F.transform(F.filter("__words", lambda w: w.isin(sorted(written))), F.lower))
+    return df.withColumns({"__other": F.col("__length") - sum(F.col(f"__{c}") for c in CLASSES[:-1]), "__found": found})
+
+
+def _common_words() -> Column:
+    """The distinct words of ``__found`` with their counts."""
+    places = F.when(F.size("__found") > 0, F.sequence(F.lit(0), F.size("__found") - 1)).otherwise(F.array().cast("array<int>"))
     # Where a run of equal words starts in the sorted list.
-    starts = F.filter(
-        F.transform(F.col("__found"), lambda w, i: F.when(w.eqNullSafe(F.get("__found", i - 1)), -1).otherwise(i)),
-        lambda i: i >= 0,
-    )
-    df = df.withColumn("__other", length - sum(F.col(f"__{c}") for c in CLASSES[:-1])).withColumn("__starts", starts)
-    counts = F.transform(
-        "__starts",
-        lambda start, k: F.struct(
-            F.get("__found", start).alias("word"),
-            (F.coalesce(F.get("__starts", k + 1), F.size("__found")) - start).alias("n"),
-        ),
-    )
-    return df.withColumn("__common", counts)
+    starts = F.filter(places, lambda i: ~F.get("__found", i).eqNullSafe(F.get("__found", i - 1)))
+    stops = F.concat(F.slice(starts, 2, F.greatest(F.size(starts), F.lit(1))), F.array(F.size("__found")))
+    runs = F.filter(F.arrays_zip(starts.alias("at"), stops.alias("stop")), lambda run: run["at"].isNotNull())
+    return F.transform(runs, lambda run: F.struct(F.get("__found", run["at"]).alias("word"), (run["stop"] - run["at"]).alias("n")))
 
 
 def language_references(df: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, LanguageReference]:
@@ -89,44 +87,51 @@ def language_references(df: DataFrame, text: str = "text", lang: str = "lang") -
     the data. Languages without any text are left out.
     """
     known = _histograms(df.where(F.col(lang).isin(*COMMON_WORDS)).select(F.col(text).alias("text"), F.col(lang).alias("lang")), "text")
-    kinds = [F.struct(F.lit(f"class:{c}").alias("word"), F.col(f"__{c}").alias("n")) for c in CLASSES]
-    counted = known.select("lang", F.explode(F.concat(F.array(*kinds), "__common")).alias("c"))
+    kinds = F.array(*[F.struct(F.lit(f"class:{c}").alias("word"), F.col(f"__{c}").alias("n")) for c in CLASSES])
     totals: dict[str, dict[str, int]] = {}
-    for lang_, word, n in counted.groupBy("lang", "c.word").agg(F.sum("c.n")).collect():
-        totals.setdefault(lang_, {})[word] = n
+    for name, word, n in known.select("lang", F.explode(F.concat(kinds, _common_words())).alias("c")).groupBy("lang", "c.word").agg(F.sum("c.n")).collect():
+        totals.setdefault(name, {})[word] = n
     references = {}
     for name, counts in sorted(totals.items()):
-        classes = {c: counts.get(f"class:{c}", 0) for c in CLASSES}
-        words = {w: counts.get(w, 0) for w in COMMON_WORDS[name]}
-        if sum(classes.values()) and sum(words.values()):
+        classes = {c: counts[f"class:{c}"] for c in CLASSES}
+        words = {w: counts[w] for w in COMMON_WORDS[name] if w in counts}
+        if sum(classes.values()) and words:
             references[name] = LanguageReference(
                 {c: n / sum(classes.values()) for c, n in classes.items()},
-                {w: n / sum(words.values()) for w, n in words.items() if n},
+                {w: n / sum(words.values()) for w, n in words.items()},
             )
     return references
 
 
-def _part(p: Column, q: Column | float) -> Column:
+def _part(p: Column, q: Column) -> Column:
     """What one bin adds to twice the divergence, less its share ``q`` of the reference."""
-    q = q if isinstance(q, Column) else F.lit(float(q))
     term = lambda a: F.when(a > 0, a * F.log2(2 * a / (p + q))).otherwise(0.0)
     return term(p) + term(q) - q
 
 
 def _class_divergence(reference: LanguageReference) -> Column:
     share = lambda c: F.col(f"__{c}") / F.greatest("__length", F.lit(1))
-    return (sum(_part(share(c), q) for c, q in reference.classes.items()) + 1) / 2
+    return (sum(_part(share(c), F.lit(float(q))) for c, q in reference.classes.items()) + 1) / 2
+
+
+def _word_shares(references: list[LanguageReference]) -> Column:
+    """Each common word's share of ``__found`` (``p``) and of every reference (``q``)."""
+    row = lambda w: F.array(*[F.lit(float(r.words.get(w, 0.0))) for r in references])
+    listed = sorted({w for r in references for w in r.words})
+    known = F.create_map(*[x for w in listed for x in (F.lit(w), row(w))])
+    return F.transform(
+        _common_words(), lambda c: F.struct((c["n"] / F.size("__found")).alias("p"), F.coalesce(F.try_element_at(known, c["word"]), row("")).alias("q"))
+    )
 
 
-def _word_divergence(reference: LanguageReference) -> Column:
-    """Bins that the document lacks add half their share, so only its own words are summed.
+def _word_divergence(k: int) -> Column:
+    """Distance of ``__shares`` from reference ``k``.
 
-    A document without any common word is as far as can be.
+    Bins that the document lacks add half their share, so only its own words are summed. A
+    document without any common word is as far as can be.
     """
-    shares = F.create_map(*[F.lit(x) for pair in reference.words.items() for x in pair])
-    total = F.greatest(F.size("__found"), F.lit(1))
-    parts = F.transform("__common", lambda c: _part(c["n"] / total, F.coalesce(F.try_element_at(shares, c["word"]), F.lit(0.0))))
-    return F.when(F.size("__found") == 0, 1.0).otherwise((F.aggregate(parts, F.lit(0.0), lambda a, b: a + b) + 1) / 2)
+    total = F.aggregate("__shares", F.lit(0.0), lambda a, s: a + _part(s["p"], F.get(s["q"], k)))
+    return F.when(F.size("__found") == 0, 1.0).otherwise((total + 1) / 2)
 
 
 def judge_quality(
@@ -147,7 +152,10 @@ def judge_quality(
     columns = [c for c in df.columns if c != into]
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    work = _histograms(df, text).withColumns({"__words": split_words(F.col(text)), "__lines": lines})
+    known = list(references.values())
+    work = _histograms(df, text).withColumn("__lines", lines)
+    if known:
+        work = work.withColumn("__shares", _word_shares(known))
     n = F.size("__words")
     grams = F.transform(
         F.slice("__words", 1, F.greatest(n - 2, F.lit(0))),
@@ -158,13 +166,13 @@ def judge_quality(
     same = lambda g, j: F.coalesce(g["h"] == F.get("__grams", j)["h"], F.lit(False))
     twice = F.filter("__grams", lambda g, j: same(g, j - 1) | same(g, j + 1))
     repeated = F.array_distinct(F.flatten(F.transform(twice, lambda g: F.array(g["i"], g["i"] + 1, g["i"] + 2))))
-    nearest = lambda divergence: F.least(*[divergence(r) for r in references.values()] * (2 if len(references) == 1 else 1)) if references else F.lit(0.0)
+    nearest = lambda distances: F.array_min(F.array(*distances)) if known else F.lit(0.0)
     work = work.withColumns(
         {
             "__n": n.cast("long"),
             "__repeat": F.size(repeated).cast("long"),
-            "__by_class": nearest(_class_divergence),
-            "__by_word": nearest(_word_divergence),
+            "__by_class": nearest(map(_class_divergence, known)),
+            "__by_word": nearest(map(_word_divergence, range(len(known)))),
         }
     )
     failed = (F.col("__n") < rules.min_words) | (100 * F.col("__repeat") > rules.max_repeat_percent * F.col("__n"))
