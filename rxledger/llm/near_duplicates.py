@@ -198,7 +198,7 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
     across = labelled.alias("x").join(
         labelled.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.digest") > F.col("y.digest")) & (F.col("x.group") != F.col("y.group")) & _may_link("x", "y", percent)
     )
-    links = links.union(verified(across.select(F.col("x.digest").alias("a"), F.col("y.digest").alias("b"))))
+    links = links.union(_fewer_links(verified(across.select(F.col("x.digest").alias("a"), F.col("y.digest").alias("b")))))
     groups = connected_components(links, "a", "b")
     named = sets.join(groups, sets["digest"] == groups["node"], "left").withColumn("group", F.coalesce("component", "digest")).select("digest", "id", "group")
     least = named.groupBy("group").agg(F.min("id").alias("component_id"))
