@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from rxledger.llm.decontaminate import mark_benchmark_passages
+from rxledger.llm.decontaminate import benchmark_windows, mark_benchmark_passages
 from rxledger.llm.near_duplicates import near_duplicate_groups
 from rxledger.llm.packing import SIZES, pack_sequences
 from rxledger.llm.personal_data import find_personal_data
@@ -71,6 +71,16 @@ def test_benchmark_passages(spark, docs, rows):
     assert sum(hit > 0 for _, hit, _ in got.values()) >= 3
 
 
+def test_a_benchmark_of_any_size_is_searched_in_parts(spark, docs, rows):
+    long = next(t for _, t in rows if t and len(t.split()) > 60 and "x x" not in t).split()
+    items = [(k, " ".join(long[k : k + 30])) for k in (0, 9, 25)] + [(3, "one"), (4, "two words"), (5, None), (6, "." * 4_100_000)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert len(list(benchmark_windows([(str(i), t) for i, t in items], part_chars=500))) > 3
+    whole, parts = ({r.doc_id: r.benchmark_hits for r in mark_benchmark_passages(docs, benchmark, **size).collect()} for size in ({}, {"part_chars": 500}))
+    assert parts == whole
+    assert {k: (h.n_words, h.n_hit, h["items"]) for k, h in parts.items()} == {k: plain.benchmark_hits(t, items[:-1], 13) for k, t in rows}
+
+
 def test_personal_data_patterns(spark):
     texts = [None, "", "a@b.c@d.e @x.y@z.w", "1.2.3.4.5.6.7.8 256.1.1.1 01.002.3.4", "4111 1111 1111 1111 and 4111-1111-1111-1112", "+49 (30) 1234-5678, +1 2", "call ada at ada@mail.test or +44 20 7946 0958"]
     found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
