@@ -4,16 +4,19 @@ Email and IP addresses, card and phone numbers have patterns. A name beside them
 the corpus shows what it discloses: a term that hardly occurs without a certain address or
 number identifies its owner. The measure is the pointwise mutual information of term and
 entity, as a share of the entity's own information content. At 1 the term never occurs
-without the entity, and 0 tells nothing about it.
+without the entity, and 0 tells nothing about it. A term found that way gives its owner away
+wherever it stands, so it is marked in all texts.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -97,6 +100,8 @@ def nearby_terms(text: str, near: int) -> Iterator[tuple[str, str, int, int, int
 def disclosing_terms(df: DataFrame, text: str, rule: Disclosure) -> DataFrame:
     """The words of each text to redact besides its patterns: ``body`` (hash of the text) and ``terms``.
 
+    Terms are learned beside entities and then marked at every place in every text.
+
     All counts are numbers of rows. Different surroundings are counted apart, so that copies
     of one text prove nothing.
     """
@@ -137,9 +142,29 @@ def disclosing_terms(df: DataFrame, text: str, rule: Disclosure) -> DataFrame:
     information = F.log(rows / F.col("with_entity"))
     mutual = F.log(rows * F.col("both") / (F.col("with_entity") * F.greatest("with_term", "both")))
     told = pairs.join(with_entity, "entity").join(with_term, "term").withColumn("share", F.when(information > 0, mutual / information))
-    told = stored(told.where(F.col("share") >= rule.general_from).select("entity", "term", "share"), "disclosing-terms")
+    told = stored(told.where(F.col("share") >= rule.general_from).groupBy("term").agg(F.max("share").alias("share")), "disclosing-terms")
     rank = F.when(F.col("share") >= rule.removed_from, KINDS.index("removed")).otherwise(KINDS.index("general"))
-    found = near.join(told, ["entity", "term"]).groupBy("body", "start", "end").agg(F.max(rank).alias("rank"))
+    known = hash_filter(told.select(F.crc32("term").alias("h")), "h")
+    disclosing = docs.sparkSession.sparkContext.broadcast(known)
+
+    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for body, t in zip(batch["body"], batch["text"], strict=True):
+                words = list(_TERM.finditer(t))
+                kept = may_hold(disclosing.value, np.array([zlib.crc32(m[0].lower().encode()) for m in words], np.int64))
+                if kept.any():
+                    spans = pattern_spans(t)
+                    starts, ends = [s for s, _, _ in spans], [0, *accumulate((e for _, _, e in spans), max)]
+                    for m in (words[i] for i in np.flatnonzero(kept)):
+                        # Words inside an address or number are covered by its span.
+                        if ends[bisect_left(starts, m.end())] <= m.start():
+                            rows.append((body, m[0].lower(), m.start(), m.end()))
+            yield pd.DataFrame(rows, columns=["body", "term", "start", "end"])
+
+    # Without disclosing terms there is nothing to look for.
+    placed = hashed.where(F.lit(bool(known.any()))).mapInPandas(places, "body string, term string, start int, end int")
+    found = placed.join(told, "term").groupBy("body", "start", "end").agg(F.max(rank).alias("rank"))
     return stored(found.groupBy("body").agg(F.collect_list(F.struct("start", "rank", "end")).alias("terms")), "text-terms")
 
 

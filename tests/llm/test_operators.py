@@ -95,6 +95,16 @@ def test_a_term_that_occurs_only_with_an_address_is_found(spark):
         assert "zebedee" in {texts[r.doc_id][s["start"] : s["end"]] for s in r.personal if s["rank"] >= 4}
 
 
+def test_a_disclosing_term_is_marked_wherever_it_stands(spark):
+    far = " and so on" * 30
+    texts = [f"note {i} from zebedee zeb@mail.test about {'abcdefghij'[i]}ond matters{far} Zebedee{far} zebedee bob@mail.test" for i in range(6)]
+    texts += ["a word with zebedee"] + [f"note from nobody about matters {i}" for i in range(600)]
+    found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    for r in found.where("doc_id < 10").collect():
+        marked = [s["start"] for s in r.personal if s["rank"] >= 4 and texts[r.doc_id][s["start"] : s["end"]].lower() == "zebedee"]
+        assert marked == [m.start() for m in re.finditer("zebedee", texts[r.doc_id], re.IGNORECASE)]
+
+
 def test_shards_are_even_and_reproducible(docs, rows):
     places = [sorted((r.doc_id, r.shard, r.slot) for r in shuffled_shards(d, ["doc_id"], 7).collect()) for d in (docs, docs.repartition(5))]
     assert places[0] == places[1]
