@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.llm.decontaminate import mark_benchmark_passages
 from rxledger.llm.language_id import identify_language, train_language_model
+from rxledger.llm.lexical_search import search, signature_index
 from rxledger.llm.near_duplicates import near_duplicate_groups
 from rxledger.llm.packing import pack_sequences
 from rxledger.llm.personal_data import KINDS, find_personal_data, spans_text
@@ -14,8 +17,11 @@ from rxledger.llm.quality_classifier import score_quality, train_quality_model
 from rxledger.llm.quality_rules import judge_quality, language_references
 from rxledger.llm.repeated_passages import remove_repeated_passages
 from rxledger.llm.shards import shuffled_shards
-from rxledger.llm.text import split_words
+from rxledger.llm.source_divergence import source_divergence
+from rxledger.llm.text import split_words, stored
 from rxledger.llm.toxicity import grade_toxicity, train_severity_model
+from rxledger.llm.warc import normalise_archives, read_records, record_key, write_archives
+from rxledger.session import shared_dir
 from rxledger.sources.tables import read_table
 
 
@@ -123,3 +129,31 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         spans_text(F.col("personal")).alias("spans"),
         *map(count, KINDS[4:]),
     )
+
+
+def source_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set each source apart."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their terms."""
+    docs = read_table(spark, tables_dir, "documents")
+    index = stored(signature_index(docs), "signatures")
+    return search(docs, index, read_table(spark, tables_dir, "benchmark"))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, make their records readable one by one, and describe what is read back."""
+    base = f"{shared_dir(spark)}/rxledger/llm/archives-{uuid.uuid4().hex}"
+    pages = read_table(spark, tables_dir, "pages")
+    write_archives(pages, f"{base}/whole", date="2024-01-01T00:00:00Z")
+    records = read_records(normalise_archives(spark, f"{base}/whole", f"{base}/records"))
+    key = pages.schema["page_id"].dataType
+    return records.select(
+        record_key(F.col("record_id")).cast(key).alias("page_id"),
+        F.coalesce(F.octet_length("payload"), "payload_length").cast("long").alias("payload_bytes"),
+        F.coalesce(F.sha1("payload"), F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        "record_type",
+        record_key(F.col("refers_to")).cast(key).alias("refers_to"),
+    )

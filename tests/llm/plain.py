@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -104,3 +105,48 @@ def pattern_spans(text: str | None) -> list[tuple[int, int, int]]:
         (r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 9 <= len(digits(s)) <= 15),
     ]
     return sorted((m.start(), k, m.end()) for k, (p, good) in enumerate(patterns) for m in re.finditer(p, text or "") if good(m[0]))
+
+
+def source_divergence(rows: list[tuple], min_docs: int, top: int) -> list[tuple]:
+    """``(lang, source, part, item, value, rank)`` for rows of ``(lang, source, text)``."""
+    words, holders, out = defaultdict(Counter), defaultdict(Counter), []
+    for lang, source, text in rows:
+        found = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", lower(text or ""))
+        words[lang or "", source or ""].update(found)
+        holders[lang or ""].update(set(found))
+    for lang, docs in holders.items():
+        kept = [t for t, n in docs.items() if n >= min_docs]
+        sources = {s: c for (of, s), c in words.items() if of == lang}
+
+        def prices(counts):
+            total = sum(counts[t] for t in kept) + 5 * len(kept)
+            return {t: 1 + 10**9 * (counts[t] + 5) // total for t in kept}
+
+        whole = prices(sum(sources.values(), Counter()))
+        of = {s: prices(c) for s, c in sources.items()}
+        for s in sources:
+            pairs = [(o, sum(abs(of[s][t] - of[o][t]) for t in kept)) for o in sources if o != s]
+            terms = [(t, of[s][t] - whole[t]) for t in kept if sources[s][t] and of[s][t] > whole[t]]
+            for part, items, most in (("pair", pairs, None), ("term", terms, top)):
+                items.sort(key=lambda i: (-i[1], i[0].encode()))
+                out += [(lang, s, part, item, value, rank) for rank, (item, value) in enumerate(items[:most], 1)]
+    return out
+
+
+def search(rows: list[tuple], queries: list[tuple], top: int) -> list[tuple]:
+    """``(query, rank, key, score)`` for rows of ``(key, text)``."""
+    terms = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", lower(text or ""))
+    docs = [(key, Counter(terms(text))) for key, text in rows if key is not None and terms(text)]
+    count, words = len(docs), sum(sum(c.values()) for _, c in docs)
+    asked, out = defaultdict(set), []
+    for query, text in queries:
+        if query is not None:
+            asked[query].update(terms(text))
+    for query, wanted in asked.items():
+        scores = []
+        weight = {t: math.floor(1000 * math.log((2 * count + 2) / (2 * sum(t in c for _, c in docs) + 1))) for t in wanted}
+        for key, held in docs:
+            factor = 100 - 90 + 90 * sum(held.values()) * count // words
+            scores.append((-sum(weight[t] * (10**9 * held[t] // (1000 * held[t] + 8 * factor)) for t in wanted if held[t]), key))
+        out += [(query, rank, key, -score) for rank, (score, key) in enumerate(sorted(s for s in scores if s[0])[:top], 1)]
+    return out
