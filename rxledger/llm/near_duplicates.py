@@ -5,14 +5,17 @@ sets with its position in them, and only the few leading n-grams of a set are in
 relations save most of the remaining work:
 
 - equal sets are one entry, and its answers hold for all their documents;
-- size and position within a list show that most entries cannot link, and a bitmap of the
-  sets' difference rules out most others, without reading the sets;
+- lists are cut into blocks by set size, and a set only meets the blocks that can hold its
+  partners;
+- size and position within a list show that most entries cannot link, and bitmaps of the
+  sets' difference rule out most others, without reading the sets;
 - sets that link to the head of a list share its answers so far. Only pairs that are still
   in different groups are compared after that.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.llm.text import stored
+from rxledger.llm.text import stored, stored_meanwhile
 from rxledger.llm.word_hashes import WordHashes, hash_filter, may_hold
 from rxledger.operators.components import connected_components
 
@@ -64,12 +67,27 @@ def leading(hashes: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarra
     return ordered[: len(hashes) - needed(len(hashes), percent) + 1] if len(hashes) else hashes
 
 
-def parity_bitmap(hashes: np.ndarray) -> np.ndarray:
-    """Bits that two sets disagree on number at most as many as the n-grams that only one holds."""
-    odd = np.bincount(hashes & (64 * BITMAP - 1), minlength=64 * BITMAP) & 1
+def parity_bitmap(hashes: np.ndarray, words: int = BITMAP) -> np.ndarray:
+    """Bits that two sets disagree on number at most as many as the n-grams that only one holds.
+
+    ``words`` is a power of two. The halves of a bitmap, combined by XOR, are the shorter bitmap.
+    """
+    odd = np.bincount(hashes & (64 * words - 1), minlength=64 * words) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def full_bitmap(hashes: np.ndarray) -> np.ndarray:
+    """A parity bitmap of at least one bit for each n-gram, so that it tells large sets apart too."""
+    return parity_bitmap(hashes, max(BITMAP, 1 << (max(1, len(hashes)) - 1).bit_length() >> 6))
+
+
+def differences(a: np.ndarray, b: np.ndarray) -> int:
+    """How many n-grams only one of two sets holds, at least, by their full bitmaps."""
+    short, long = sorted((a, b), key=len)
+    folded = np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)
+    return int(np.bitwise_count((folded ^ short).view(np.uint64)).sum())
+
+
 def _digest(hashes: np.ndarray) -> int:
     mixed = (hashes.view(np.uint64) ^ np.uint64(0xA0761D6478BD642F)) * np.uint64(0xE7037ED1A0B428DB)
     return int(np.sum(mixed ^ (mixed >> np.uint64(32)), dtype=np.uint64).astype(np.int64))
@@ -92,6 +110,11 @@ def _fewer_links(links: DataFrame) -> DataFrame:
     return stored(partners.select("a", "least").union(between).withColumnRenamed("least", "b"), "fewer-links")
 
 
+def _size_block(n: Column, percent: int) -> Column:
+    """Block of a set by size: linked sets lie in the same block or in neighbouring ones."""
+    return F.floor(F.log(n) / (1.001 * math.log(101 / percent))).cast("int")
+
+
 def _may_link(a: str, b: str, percent: int) -> Column:
     """Whether two index entries can belong to linked sets, by size, position and bitmap."""
     col = lambda side, name: F.col(f"{side}.{name}")
@@ -115,7 +138,7 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
     docs = df.select(F.col(key).alias("id"), F.col(text).alias("text"))
     context = df.sparkSession.sparkContext
 
-    @F.pandas_udf("n long, digest long, often array<long>, times array<long>")
+    @F.pandas_udf("n long, digest long, bitmap binary, often array<long>, times array<long>")
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             sets = [shingles(t, size) for t in texts]
@@ -123,7 +146,8 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
             often = n >= FREQUENT_IN_BATCH
             # The batch's first row carries its frequent n-grams.
             first = lambda values: [values, *[None] * (len(sets) - 1)][: len(sets)]
-            yield pd.DataFrame({"n": [len(s) for s in sets], "digest": [_digest(s) for s in sets], "often": first(grams[often]), "times": first(n[often])})
+            bitmaps = [full_bitmap(s).tobytes() for s in sets]
+            yield pd.DataFrame({"n": [len(s) for s in sets], "digest": [_digest(s) for s in sets], "bitmap": bitmaps, "often": first(grams[often]), "times": first(n[often])})
 
     rows = stored(docs.select("id", describe("text").alias("s")).select("id", "s.*"), "shingle-sets")
     # The first document of each distinct set stands for all that share it.
@@ -159,11 +183,21 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
     listed = salted.mapInPandas(entries, ", ".join(f"{c} long" for c in columns))
     lists = stored(listed.join(shared, "gram", "left_semi").dropDuplicates(["gram", "digest"]), "shingle-lists")
 
+    @F.pandas_udf("boolean")
+    def close(n_a: pd.Series, a: pd.Series, n_b: pd.Series, b: pd.Series) -> pd.Series:
+        total = n_a + n_b
+        apart = [differences(np.frombuffer(x, np.int64), np.frombuffer(y, np.int64)) for x, y in zip(a, b, strict=True)]
+        return pd.Series(apart, dtype="int64") <= total - 2 * -(-total * percent // (100 + percent))
+
     def verified(pairs: DataFrame) -> DataFrame:
         """Those of the candidate ``pairs`` (``a``, ``b``) that link."""
+        # Whole sets are large and travel once for each pair, so bitmaps of their size come first.
         pairs = stored(pairs.distinct(), "candidate-pairs")
-        ends = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
-        used = stored(sets.join(ends, "digest"), "compared-sets")
+        ends = lambda of: of.select(F.col("a").alias("digest")).union(of.select("b")).distinct()
+        marks = rows.select("id", "digest", "n", "bitmap").join(sets.join(ends(pairs), "digest"), ["id", "digest"]).dropDuplicates(["digest"])
+        left, right = (marks.select(F.col("digest").alias(s), F.struct("n", "bitmap").alias(f"of_{s}")) for s in "ab")
+        pairs = stored(pairs.join(left, "a").join(right, "b").where(close("of_a.n", "of_a.bitmap", "of_b.n", "of_b.bitmap")).select("a", "b"), "close-pairs")
+        used = stored(sets.join(ends(pairs), "digest"), "compared-sets")
         asked = context.broadcast(hash_filter(used.select(F.xxhash64("id").alias("place")), "place"))
 
         def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -173,7 +207,7 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
                 yield pd.DataFrame({"salt": batch["salt"].to_numpy(), "digest": np.array([_digest(f) for f in found], np.int64), "grams": [f.tobytes() for f in found]})
 
         whole = salted.mapInPandas(contents, "salt long, digest long, grams binary")
-        whole = stored(whole.join(used.select("digest", F.xxhash64("id").alias("salt")), ["digest", "salt"], "left_semi").dropDuplicates(["digest"]).select("digest", "grams"), "set-contents")
+        whole = whole.join(used.select("digest", F.xxhash64("id").alias("salt")), ["digest", "salt"], "left_semi").dropDuplicates(["digest"]).select("digest", "grams")
 
         @F.pandas_udf("boolean")
         def link(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -183,8 +217,9 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
 
             return pd.Series([linked(x, y) for x, y in zip(a, b, strict=True)], dtype=bool)
 
-        left, right = (whole.select(F.col("digest").alias(s), F.col("grams").alias(f"of_{s}")) for s in "ab")
-        return stored(pairs.join(left, "a").join(right, "b").where(link("of_a", "of_b")).select("a", "b"), "links")
+        with stored_meanwhile(whole, "set-contents") as whole:
+            left, right = (whole.select(F.col("digest").alias(s), F.col("grams").alias(f"of_{s}")) for s in "ab")
+            return stored(pairs.join(left, "a").join(right, "b").where(link("of_a", "of_b")).select("a", "b"), "links")
 
     # Sets that link with the head of one of their lists join its group.
     head = lists.groupBy("gram").agg(F.min_by(F.struct(*columns[1:]), F.struct("digest")).alias("h")).select("gram", "h.*")
@@ -192,12 +227,11 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
     links = _fewer_links(verified(near.select(F.col("x.digest").alias("a"), F.col("y.digest").alias("b"))))
     groups = stored(connected_components(links, "a", "b"), "first-groups")
     # Then only pairs of different groups are open.
-    labelled = stored(
-        lists.join(groups, lists["digest"] == groups["node"], "left").withColumn("group", F.coalesce("component", "digest")).drop("node", "component"), "labelled-lists"
-    )
-    across = labelled.alias("x").join(
-        labelled.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.digest") > F.col("y.digest")) & (F.col("x.group") != F.col("y.group")) & _may_link("x", "y", percent)
-    )
+    labelled = lists.join(groups, lists["digest"] == groups["node"], "left").withColumn("group", F.coalesce("component", "digest")).drop("node", "component")
+    labelled = stored(labelled.withColumn("block", _size_block(F.col("n"), percent)), "labelled-lists")
+    seeking = labelled.withColumn("block", F.explode(F.array(*[F.col("block") + step for step in (-1, 0, 1)])))
+    same_block = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.block") == F.col("y.block"))
+    across = seeking.alias("x").join(labelled.alias("y"), same_block & (F.col("x.digest") > F.col("y.digest")) & (F.col("x.group") != F.col("y.group")) & _may_link("x", "y", percent))
     links = links.union(_fewer_links(verified(across.select(F.col("x.digest").alias("a"), F.col("y.digest").alias("b")))))
     groups = connected_components(links, "a", "b")
     named = sets.join(groups, sets["digest"] == groups["node"], "left").withColumn("group", F.coalesce("component", "digest")).select("digest", "id", "group")
