@@ -9,8 +9,8 @@ relations save most of the remaining work:
   partners;
 - size and position within a list show that most entries cannot link, and bitmaps of the
   sets' difference rule out most others, without reading the sets;
-- sets that link to the head of a list share its answers so far. Only pairs that are still
-  in different groups are compared after that.
+- sets that link to one of the heads of a list share its answers so far. Only pairs that are
+  still in different groups are compared after that.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxledger.llm.text import stored, stored_meanwhile
@@ -30,6 +30,8 @@ from rxledger.operators.components import connected_components
 # Frequent n-grams, which go last in every set; only speed depends on which they are.
 MAX_FREQUENT = 100_000
 FREQUENT_IN_BATCH = 20
+# Sets of a list's block that all others are compared with first.
+HEADS = 8
 # 64-bit words of a set's bitmap.
 BITMAP = 8
 
@@ -181,7 +183,8 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
 
     columns = ["gram", "at", "digest", "n", *[f"b{i}" for i in range(BITMAP)]]
     listed = salted.mapInPandas(entries, ", ".join(f"{c} long" for c in columns))
-    lists = stored(listed.join(shared, "gram", "left_semi").dropDuplicates(["gram", "digest"]), "shingle-lists")
+    lists = listed.join(shared, "gram", "left_semi").dropDuplicates(["gram", "digest"])
+    lists = stored(lists.withColumn("block", _size_block(F.col("n"), percent)), "shingle-lists")
 
     @F.pandas_udf("boolean")
     def close(n_a: pd.Series, a: pd.Series, n_b: pd.Series, b: pd.Series) -> pd.Series:
@@ -221,17 +224,19 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
             left, right = (whole.select(F.col("digest").alias(s), F.col("grams").alias(f"of_{s}")) for s in "ab")
             return stored(pairs.join(left, "a").join(right, "b").where(link("of_a", "of_b")).select("a", "b"), "links")
 
-    # Sets that link with the head of one of their lists join its group.
-    head = lists.groupBy("gram").agg(F.min_by(F.struct(*columns[1:]), F.struct("digest")).alias("h")).select("gram", "h.*")
-    near = lists.alias("x").join(head.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.digest") > F.col("y.digest")) & _may_link("x", "y", percent))
-    links = _fewer_links(verified(near.select(F.col("x.digest").alias("a"), F.col("y.digest").alias("b"))))
+    # Sets that link with a head of one of their lists' blocks join its group. A block has several
+    # heads, since a list may also hold sets that only share a passage.
+    same_block = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.block") == F.col("y.block"))
+    seeking = lambda of: of.withColumn("block", F.explode(F.array(*[F.col("block") + step for step in (-1, 0, 1)])))
+    order = Window.partitionBy("gram", "block").orderBy(F.xxhash64("digest"))
+    head = lists.withColumn("order", F.row_number().over(order)).where(F.col("order") <= HEADS)
+    heads = seeking(lists).alias("x").join(head.alias("y"), same_block & (F.col("x.digest") != F.col("y.digest")) & _may_link("x", "y", percent))
+    links = _fewer_links(verified(heads.select(F.greatest("x.digest", "y.digest").alias("a"), F.least("x.digest", "y.digest").alias("b"))))
     groups = stored(connected_components(links, "a", "b"), "first-groups")
     # Then only pairs of different groups are open.
     labelled = lists.join(groups, lists["digest"] == groups["node"], "left").withColumn("group", F.coalesce("component", "digest")).drop("node", "component")
-    labelled = stored(labelled.withColumn("block", _size_block(F.col("n"), percent)), "labelled-lists")
-    seeking = labelled.withColumn("block", F.explode(F.array(*[F.col("block") + step for step in (-1, 0, 1)])))
-    same_block = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.block") == F.col("y.block"))
-    across = seeking.alias("x").join(labelled.alias("y"), same_block & (F.col("x.digest") > F.col("y.digest")) & (F.col("x.group") != F.col("y.group")) & _may_link("x", "y", percent))
+    labelled = stored(labelled, "labelled-lists")
+    across = seeking(labelled).alias("x").join(labelled.alias("y"), same_block & (F.col("x.digest") > F.col("y.digest")) & (F.col("x.group") != F.col("y.group")) & _may_link("x", "y", percent))
     links = links.union(_fewer_links(verified(across.select(F.col("x.digest").alias("a"), F.col("y.digest").alias("b")))))
     groups = connected_components(links, "a", "b")
     named = sets.join(groups, sets["digest"] == groups["node"], "left").withColumn("group", F.coalesce("component", "digest")).select("digest", "id", "group")
