@@ -92,7 +92,7 @@ def signature_index(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     schema = T.StructType([
         T.StructField("keys", T.ArrayType(df.schema[key].dataType)), T.StructField("words", T.ArrayType(T.LongType())),
         T.StructField("rows", T.LongType()), T.StructField("bits", T.BinaryType()),
-    ])
+    ])
     return df.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key is not null and text is not null").mapInPandas(_blocks, schema)
 
 

@@ -15,7 +15,7 @@ BIG = "<p>é\r\n\r\n" * 200
 PAGES = [
     (1, "http://a.test/ x\r\ny", BIG), (2, None, BIG), (9, "http://b.test", BIG), (3, "u", "small"), (4, "u", "small"), (5, "u", None),
     (6, "u", ""), (7, "u", "\r\n"), (8, "u", "a\r\n\r\n"), (10, "u", "\r\n\r\n\r\n"), (11, "u", "WARC/1.1\r\n\r\n"), (12, "u", "x" * 3_000_000), (None, "u", BIG),
-]
+]
 
 
 @pytest.fixture(scope="module")
