@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from rxledger.functions import is_invalid, is_valid
 from rxledger.operators.quarantine import quarantine_rows
 from rxledger.schemas import CLAIM_COLUMNS
-from rxledger.sources.claim_files import CLAIM_FIELDS, claim_elements, ingest_claim_batches, typed_claims
+from rxledger.sources.claim_files import CLAIM_FIELDS, ingest_claim_batches, json_elements, typed_claims
 
 
 def claim_batch_file_audit(batches: DataFrame) -> DataFrame:
     """Per delivered file: elements, invalid elements, elements missing a key field,
     elements with an unreadable time, and elements carrying keys beyond the six claim fields."""
-    typed = typed_claims(claim_elements(batches)).withColumn("_keys", F.json_object_keys("element"))
+    typed = typed_claims(json_elements(batches)).withColumn("_keys", F.json_object_keys("element"))
     extra = F.size(F.array_except("_keys", F.array(*[F.lit(k) for k in CLAIM_FIELDS]))) > 0
     per_file = typed.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("elements"),

@@ -24,7 +24,14 @@ from rxledger.sources.sinks import (
     read_json_report,
     write_json_report,
 )
-from rxledger.sources.claim_files import read_claim_files, read_pharmacy_csv, read_reversal_files
+from rxledger.sources.claim_files import (
+    ingest_claim_batches,
+    ingest_pharmacy_files,
+    ingest_reversal_batches,
+    read_claim_files,
+    read_pharmacy_csv,
+    read_reversal_files,
+)
 from rxledger.sources.tables import ClaimTables, read_directory, read_table
 from rxledger.operators.metrics import normalize_metric_report
 
@@ -43,7 +50,7 @@ def run_claim_reports(
 
     The claims are read once and kept (memory, spilling to disk) for the three
     reports that need them. Cheapest chains are built from the metrics as written,
-    so they rank exactly the published prices. Each report is sorted by its key.
+    so they rank exactly the published prices. The three reports by key are sorted by it.
     The run writes into a folder of its own and is published only after every
     report is complete, so a failed run never replaces a complete set of reports.
     Returns the run's folder.
@@ -62,7 +69,7 @@ def run_claim_reports(
         quantities = most_prescribed_quantities(claims, quantities_top_n)
         write_json_report(quantities.orderBy("ndc"), f"{run_dir}/most_prescribed_quantities")
         quarantine = claim_quarantine(claims, directory)
-        write_json_report(quarantine.sortWithinPartitions("id"), f"{run_dir}/quarantine", partition_by="source_file")
+        write_json_report(quarantine, f"{run_dir}/quarantine", partition_by="source_file")
         publish_run(spark, out_dir, run_id)
     finally:
         claims.unpersist()
@@ -96,6 +103,17 @@ def claim_reports_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_claim_report(spark, out_dir, "claim_metrics")
 
 
+def delivered_files_report_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run all four reports from raw claim, reversal and pharmacy files; returns the published claim metrics.
+
+    A file of any kind that cannot be read fails the run, and the reports of the previous run stay.
+    """
+    claims, reversals, pharmacies = (read_table(spark, tables_dir, name) for name in ("claim_batches", "reversal_batches", "pharmacy_files"))
+    out_dir = job_dir(spark, "delivered_files_reports", tables_dir)
+    run_claim_reports(ingest_claim_batches(claims), ingest_reversal_batches(reversals), ingest_pharmacy_files(pharmacies), out_dir)
+    return read_claim_report(spark, out_dir, "claim_metrics")
+
+
 def _write_and_read(df: DataFrame, path: str, schema, partition_by: str | None = None) -> DataFrame:
     write_json_report(df, path, partition_by)
     return read_json_report(df.sparkSession, path, schema)

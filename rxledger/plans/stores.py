@@ -32,7 +32,7 @@ from rxledger.schemas import (
     REVERSALS_SCHEMA,
 )
 from rxledger.session import job_dir, reliable_checkpoint
-from rxledger.sources.claim_files import ingest_claim_batches
+from rxledger.sources.claim_files import ingest_claim_batches, ingest_pharmacy_files, ingest_reversal_batches
 from rxledger.sources.sinks import (
     current_run_dir,
     new_run_id,
@@ -104,6 +104,16 @@ def ingest_claim_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_claim_batches(read_table(spark, tables_dir, "claim_batches"))
 
 
+def reversal_files_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reversal rows of raw delivered reversal files."""
+    return ingest_reversal_batches(read_table(spark, tables_dir, "reversal_batches"))
+
+
+def pharmacy_files_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chain and pharmacy rows of raw delivered pharmacy files."""
+    return ingest_pharmacy_files(read_table(spark, tables_dir, "pharmacy_files"))
+
+
 def all_claim_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return b.all_claim_sources(read_claims(spark, tables_dir), read_table(spark, tables_dir, "claim_batches"))
 

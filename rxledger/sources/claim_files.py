@@ -1,9 +1,12 @@
-"""Delivered claim files: JSON arrays of claim objects, and the other file formats.
+"""Delivered files: JSON arrays of claims and of reversals, pharmacy CSV, stored reports.
 
-Claim files arrive as one JSON array per file. Each element is read with every
-field as text first and then converted, so one odd value (``"15"``, ``"x"``) affects
-only its own field instead of marking the whole file corrupt. A body that is not
-valid JSON fails the job.
+Claim and reversal files arrive as one JSON array per file. Each element is read with
+every field as text first and then converted, so one odd value (``"15"``, ``"x"``)
+affects only its own field instead of marking the whole file corrupt. A body that is
+not valid JSON, or a pharmacy file without its header, fails the job.
+
+Files are parsed from rows of ``source_file, body``, so the same code serves folders of
+files and tables that hold delivered files whole.
 """
 
 from __future__ import annotations
@@ -13,16 +16,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxledger.functions import parse_claim_time, parse_number_text
-from rxledger.schemas import CLAIM_COLUMNS, DIRECTORY_SCHEMA, STORED_METRICS_SCHEMA
+from rxledger.schemas import CLAIM_COLUMNS, STORED_METRICS_SCHEMA
 
 # The six fields of a claim object.
 CLAIM_FIELDS = ["id", "ndc", "npi", "quantity", "price", "timestamp"]
 
+# The fields of a reversal object.
+REVERSAL_FIELDS = ["id", "claim_id", "timestamp"]
+PHARMACY_HEADER = "chain,npi"
+
 _ELEMENT_TEXT_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in CLAIM_FIELDS])
 _FAIL_ON_BAD_JSON = {"mode": "FAILFAST"}
 
 
-def claim_elements(batches: DataFrame) -> DataFrame:
+def _file_name(prefix: str) -> F.Column:
+    return F.concat(F.lit(prefix), F.coalesce("source_file", F.lit("a file without a name")))
+
+
+def json_elements(batches: DataFrame) -> DataFrame:
     """One row per array element of each file body: ``source_file, element`` (raw JSON).
 
     ``[]`` and a null body give no rows; pretty-printed and one-line bodies give the same
@@ -32,8 +43,7 @@ def claim_elements(batches: DataFrame) -> DataFrame:
     # One value is one that fits both into an object and into an array.
     fits = lambda before, after: F.try_parse_json(F.concat(F.lit(before), "body", F.lit(after))).isNotNull()
     is_json = F.col("body").isNull() | (fits('{"body":', "}") & fits("[", "]"))
-    bad = F.raise_error(F.concat(F.lit("not valid JSON: "), F.coalesce("source_file", F.lit("a file without a name"))))
-    body = F.when(is_json, F.col("body")).otherwise(bad.cast("string"))
+    body = F.when(is_json, F.col("body")).otherwise(F.raise_error(_file_name("not valid JSON: ")).cast("string"))
     elements = F.from_json(body, T.ArrayType(T.StringType()), _FAIL_ON_BAD_JSON)
     return batches.select("source_file", F.explode(elements).alias("element"))
 
@@ -60,52 +70,63 @@ def typed_claims(elements: DataFrame) -> DataFrame:
 
 def ingest_claim_batches(batches: DataFrame) -> DataFrame:
     """Parse raw claim files (``source_file, body``) into typed claim rows."""
-    return typed_claims(claim_elements(batches)).select(*CLAIM_COLUMNS)
+    return typed_claims(json_elements(batches)).select(*CLAIM_COLUMNS)
 
 
-def read_claim_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of JSON-array claim files into claim rows that keep their file name.
+def ingest_reversal_batches(batches: DataFrame) -> DataFrame:
+    """Parse raw reversal files (``source_file, body``) into reversal rows, one per element.
 
-    Each file is read whole (a JSON array cannot be split), so parallelism follows
-    the number of files.
+    Ids stay as written; a missing key gives null and the row stays. Reversals sent again
+    are not merged.
     """
-    files = (
-        spark.read.format("text")
-        .option("wholetext", "true")
-        .load(path)
-        .select(F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("body"))
-    )
-    return ingest_claim_batches(files)
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in REVERSAL_FIELDS])
+    fields = F.from_json("element", schema, _FAIL_ON_BAD_JSON).alias("f")
+    rows = json_elements(batches).select("source_file", fields)
+    return rows.select("f.id", "f.claim_id", parse_claim_time("f.timestamp").alias("timestamp"), "source_file")
 
 
-def read_reversal_files(spark: SparkSession, path: str, json_arrays: bool = True) -> DataFrame:
-    """Read a folder of reversal files: one JSON array per file, or JSON Lines.
+def ingest_pharmacy_files(files: DataFrame) -> DataFrame:
+    """Parse raw pharmacy CSV files (``source_file, body``) into ``chain, npi, source_file`` rows.
 
-    JSON Lines files split across tasks; whole-array files are read one per task.
+    The first line must be ``chain,npi``, and every other one that is not empty holds two fields;
+    anything else fails the job. Text stays as written, leading zeros and outer spaces included.
+    In a quoted field, commas count as text and two double quotes stand for one. Empty fields are
+    null. Fields hold no line ends.
     """
-    schema = "id string, claim_id string, timestamp string"
-    rows = (
-        spark.read.schema(schema)
-        .option("multiLine", str(json_arrays).lower())
-        .option("mode", "FAILFAST")
-        .json(path)
-        .select("*", F.col("_metadata.file_name").alias("source_file"))
-    )
-    return rows.select("id", "claim_id", parse_claim_time("timestamp").alias("timestamp"), "source_file")
+    lines = F.split("body", "\r?\n")
+    good = F.col("body").isNull() | (F.get(lines, F.lit(0)) == PHARMACY_HEADER)
+    checked = F.when(good, lines).otherwise(F.raise_error(_file_name(f"no header {PHARMACY_HEADER}: ")).cast("array<string>"))
+    rows = files.select("source_file", F.explode(F.slice(checked, 2, F.greatest(F.size(lines) - 1, F.lit(0)))).alias("line")).where("line <> ''")
+    fields = F.from_csv("line", "chain string, npi string", {"escape": '"', "mode": "FAILFAST"})
+    return rows.select(fields.alias("f"), "source_file").select(*[F.nullif(f"f.{c}", F.lit("")).alias(c) for c in ("chain", "npi")], "source_file")
 
 
-def read_pharmacy_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headered ``chain,npi`` CSV files as text, keeping leading zeros.
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each file of a folder as one row of ``source_file, body``.
 
-    The header must name the columns in that order; any other header fails the job.
+    A JSON array cannot be split, so parallelism follows the number of files.
     """
-    return (
-        spark.read.schema(DIRECTORY_SCHEMA)
-        .option("header", "true")
-        .option("enforceSchema", "false")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    files = spark.read.format("text").option("wholetext", "true").load(path)
+    return files.select(F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("body"))
+
+
+def read_claim_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of JSON-array claim files into claim rows that keep their file name."""
+    return ingest_claim_batches(read_whole_files(spark, path))
+
+
+def read_reversal_files(spark: SparkSession, path: str, json_arrays: bool = True) -> DataFrame:
+    """Read a folder of reversal files: one JSON array per file, or JSON Lines, which split across tasks."""
+    if json_arrays:
+        return ingest_reversal_batches(read_whole_files(spark, path))
+    schema = ", ".join(f"{name} string" for name in REVERSAL_FIELDS)
+    rows = spark.read.schema(schema).option("mode", "FAILFAST").json(path).select("*", F.col("_metadata.file_name").alias("source_file"))
+    return rows.select("id", "claim_id", parse_claim_time("timestamp").alias("timestamp"), "source_file")
+
+
+def read_pharmacy_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of pharmacy files; see :func:`ingest_pharmacy_files`."""
+    return ingest_pharmacy_files(read_whole_files(spark, path)).select("chain", "npi")
 
 
 def read_metrics_report(spark: SparkSession, path: str, json_arrays: bool = False) -> DataFrame:

@@ -15,12 +15,12 @@ from rxledger.schemas import CLAIMS_SCHEMA, DIRECTORY_SCHEMA, REVERSALS_SCHEMA
 T0 = datetime.datetime(2024, 1, 2, 3, 4, 5)
 
 DIRECTORY = [
-    ("health", "001"),
-    ("saint", "002"),
-    ("health", "003"),
-    ("doctor", "004"),
-    ("health", "001"),
-    ("saint", "004"),
+    ("hillside", "001"),
+    ("northgate", "002"),
+    ("hillside", "003"),
+    ("amberly", "004"),
+    ("hillside", "001"),
+    ("northgate", "004"),
 ]
 
 REVERSALS = [("r1", "c3", T0), ("r2", "c3", T0), ("r3", "c10", T0), ("r4", "c99", T0)]
@@ -60,9 +60,9 @@ EXPECTED_METRICS = [
 ]
 
 EXPECTED_CHEAPEST = {
-    "D1": [("health", 0.3), ("health", 1.3)],
-    "D2": [("doctor", 2.0), ("health", None)],
-    "D3": [("health", 0.7777777778)],
+    "D1": [("hillside", 0.3), ("hillside", 1.3)],
+    "D2": [("amberly", 2.0), ("hillside", None)],
+    "D3": [("hillside", 0.7777777778)],
 }
 
 EXPECTED_QUANTITIES = {"D1": [10.0, 2.0, 30.0, 1.0, 15.0], "D2": [0.0, 5.0, 8.5], "D3": [2.0]}

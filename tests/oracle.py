@@ -9,7 +9,7 @@ from collections.abc import Iterable
 
 import duckdb
 
-TABLES = ["claim_records", "claim_reversals", "pharmacy_directory", "metric_reports", "batch_totals", "claim_batches"]
+TABLES = ["claim_records", "claim_reversals", "pharmacy_directory", "metric_reports", "batch_totals", "claim_batches", "reversal_batches", "pharmacy_files"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

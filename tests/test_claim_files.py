@@ -12,9 +12,17 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from rxledger.operators.batches import claim_batch_file_audit
-from rxledger.plans.claim_reports import read_claim_report, run_delivered_files
+from rxledger.plans.claim_reports import delivered_files_report_run_job, read_claim_report, run_delivered_files
 from rxledger.schemas import CLAIM_BATCHES_SCHEMA
-from rxledger.sources.claim_files import ingest_claim_batches, read_claim_files, read_pharmacy_csv
+from rxledger.session import job_dir
+from rxledger.sources.claim_files import (
+    ingest_claim_batches,
+    ingest_pharmacy_files,
+    ingest_reversal_batches,
+    read_claim_files,
+    read_pharmacy_csv,
+)
+from rxledger.sources.sinks import current_run_dir
 
 ELEMENT = {"id": "e1", "ndc": "00012345678", "npi": "0000000042", "quantity": 15, "price": 4.5,
            "timestamp": "2024-03-01T10:11:12"}
@@ -90,12 +98,12 @@ def test_claim_files_keep_their_file_name_and_skip_hidden_files(spark, tmp_path)
 
 
 def test_pharmacy_csv_keeps_leading_zeros(spark, tmp_path):
-    (tmp_path / "p.csv").write_text("chain,npi\nhealth,0000000042\n")
-    assert [tuple(r) for r in read_pharmacy_csv(spark, str(tmp_path)).collect()] == [("health", "0000000042")]
+    (tmp_path / "p.csv").write_text("chain,npi\nhillside,0000000042\n")
+    assert [tuple(r) for r in read_pharmacy_csv(spark, str(tmp_path)).collect()] == [("hillside", "0000000042")]
 
 
 def test_pharmacy_csv_with_swapped_header_fails(spark, tmp_path):
-    (tmp_path / "p.csv").write_text("npi,chain\n0000000042,health\n")
+    (tmp_path / "p.csv").write_text("npi,chain\n0000000042,hillside\n")
     with pytest.raises((AnalysisException, Exception)):
         read_pharmacy_csv(spark, str(tmp_path)).collect()
 
@@ -137,10 +145,62 @@ def test_union_batches_aligns_by_name(spark):
     assert sorted(tuple(r) for r in union_batches(a, b, c).collect()) == [("x", 1), ("y", 2), ("z", None)]
 
 
-@pytest.mark.parametrize("body", ["", "  ", "[] []", '[{"id": "a"}] tail', "[{'id': 'a'}]", '[{"price": NaN}]', "[{"])
-def test_a_body_that_is_not_json_fails(spark, body):
+BAD_JSON = ["", "  ", "[] []", '[{"id": "a"}] tail', "[{'id': 'a'}]", '[{"price": NaN}]', "[{"]
+
+
+@pytest.mark.parametrize("ingest", [ingest_claim_batches, ingest_reversal_batches])
+@pytest.mark.parametrize("body", BAD_JSON)
+def test_a_body_that_is_not_json_fails(spark, ingest, body):
     with pytest.raises(Exception, match="not valid JSON"):
-        ingest_claim_batches(_batches(spark, {"bad.json": body})).collect()
+        ingest(_batches(spark, {"bad.json": body})).collect()
+
+
+def test_reversal_elements_keep_their_text(spark):
+    # Made-up reversals: odd ids, missing keys, an extra key, an unreadable time, one element twice.
+    twice = {"claim_id": "C 1 ", "id": "é1", "timestamp": "2024-01-02T03:04:05", "reason": "x" * 300}
+    bodies = {"a": json.dumps([twice, twice, {"timestamp": "soon"}, {"id": None, "claim_id": ""}], indent=2, ensure_ascii=False), "b": "[]"}
+    at = datetime.datetime(2024, 1, 2, 3, 4, 5)
+    got = [tuple(r) for r in ingest_reversal_batches(_batches(spark, bodies)).collect()]
+    assert got == [("é1", "C 1 ", at, "a")] * 2 + [(None, None, None, "a"), (None, "", None, "a")]
+
+
+def test_pharmacy_lines(spark):
+    # Made-up pharmacies.
+    bodies = {
+        "a": 'chain,npi\r\nhill,0001\r\n"a ""b"" c","00,2"\r\n',
+        "b": 'chain,npi\n"hill, east",3\n\n Hill ,4\n"",5\n,\nhill,""\nhill,0001\nhill,0001',
+        "c": "chain,npi",
+        "d": "chain,npi\r\n",
+    }
+    got = [tuple(r) for r in ingest_pharmacy_files(_batches(spark, bodies)).collect()]
+    assert got == [
+        ("hill", "0001", "a"), ('a "b" c', "00,2", "a"),
+        ("hill, east", "3", "b"), (" Hill ", "4", "b"), (None, "5", "b"), (None, None, "b"), ("hill", None, "b"), ("hill", "0001", "b"), ("hill", "0001", "b"),
+    ]
+
+
+@pytest.mark.parametrize("body", ["", "npi,chain\n1,hill", "chain,npi,city\nhill,1,x", "hill,1", "Chain,npi\nhill,1", "chain;npi", "\nchain,npi\nhill,1"])
+def test_a_pharmacy_file_without_its_header_fails(spark, body):
+    with pytest.raises(Exception, match="no header chain,npi: bad.csv"):
+        ingest_pharmacy_files(_batches(spark, {"good.csv": "chain,npi\n", "bad.csv": body})).collect()
+
+
+@pytest.mark.parametrize("table, body", [("claim_batches", "[{"), ("reversal_batches", "[] []"), ("pharmacy_files", "npi,chain\n")])
+def test_a_bad_delivered_file_leaves_the_previous_reports(spark, tmp_path, table, body):
+    bodies = {
+        "claim_batches": json.dumps([ELEMENT, {**ELEMENT, "id": "e2", "quantity": -1}]),
+        "reversal_batches": json.dumps([{"id": "r1", "claim_id": "e9", "timestamp": "2024-03-02T00:00:00"}]),
+        "pharmacy_files": "chain,npi\nhill,0000000042\n",
+    }
+    for name, text in bodies.items():
+        _batches(spark, {"one": text}).write.parquet(str(tmp_path / f"{name}.parquet"))
+    before = delivered_files_report_run_job(spark, str(tmp_path)).collect()
+    assert [(r.fills, r.reverted, r.total_price) for r in before] == [(1, 0, 4.5)]
+    published = current_run_dir(spark, job_dir(spark, "delivered_files_reports", str(tmp_path)))
+    _batches(spark, {"two": body}).write.mode("append").parquet(str(tmp_path / f"{table}.parquet"))
+    with pytest.raises(Exception):
+        delivered_files_report_run_job(spark, str(tmp_path))
+    assert current_run_dir(spark, job_dir(spark, "delivered_files_reports", str(tmp_path))) == published
 
 
 def test_reports_from_delivered_files_equal_those_from_tables(spark, tmp_path):
