@@ -103,6 +103,39 @@ def claim_metrics(claims: DataFrame, reversals: DataFrame, directory: DataFrame,
     raise ValueError(f"fills must be 'claims' or 'files', not {fills!r}")
 
 
+def restated_metrics(claims: DataFrame, reversals: DataFrame, delivered: DataFrame, directory: DataFrame) -> DataFrame:
+    """Claim metrics that newly ``delivered`` reversals change, with old and new values.
+
+    One row per ``(npi, ndc)`` where a counted claim pairs with a delivered reversal. The claims
+    are joined and totalled once for both.
+    """
+    tally = (
+        reversals.select("claim_id", F.lit(0).alias("fresh"))
+        .unionByName(delivered.select("claim_id", F.lit(1).alias("fresh")))
+        .where(F.col("claim_id").isNotNull())
+        .groupBy(F.col("claim_id").alias("_rev_claim_id"))
+        .agg(F.count_if(F.col("fresh") == 0).alias("old"), F.count("*").alias("new"))
+    )
+    keys = list(METRIC_KEYS)
+    counted = counted_claims(claims, directory).select(*keys, "id", "quantity", "price")
+    rows = join_on_claim_id(counted, tally, "left").select(*keys, "quantity", "price", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("old", "new")])
+    totals = rows.groupBy(*keys).agg(
+        *[F.sum(c).alias(f"reverted_{c}") for c in ("old", "new")],
+        *[F.count_if(F.col(c) == 0).alias(f"fills_{c}") for c in ("old", "new")],
+        *[F.coalesce(decimal_sum(F.when(F.col(c) == 0, F.col(a))), _zero()).alias(f"{a}_{c}") for a in ("quantity", "price") for c in ("old", "new")],
+    )
+    changed = totals.where("reverted_new > reverted_old")
+    prices = [unit_price(f"price_{c}", f"quantity_{c}").alias(f"avg_price_{c}") for c in ("old", "new")]
+    amounts = [F.col(f"price_{c}").cast("double").alias(f"total_price_{c}") for c in ("old", "new")]
+    return changed.select(*keys, "reverted_old", "reverted_new", "fills_old", "fills_new", *amounts, *prices)
+
+
+def replace_metrics(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """``stored`` claim metrics with the rows of ``changed`` in place of those with the same key."""
+    key = lambda df: F.struct(df["npi"], df["ndc"])
+    return stored.join(changed, key(stored) == key(changed), "left_anti").unionByName(changed)
+
+
 def claim_metrics_distinct_reversals(claims: DataFrame, reversals: DataFrame, directory: DataFrame) -> DataFrame:
     """Claim metrics where ``reverted`` counts reversed claim rows, each once."""
     keys = list(METRIC_KEYS)

@@ -1,19 +1,14 @@
 """Stored tables that later runs update: per-file totals and counts, loaded claims,
 current claim and reversal versions.
 
-Per-file stores are Parquet partitioned by ``source_file``. Writing a file's rows
-replaces exactly that file's partition and leaves the others, so re-running a job
-after a stop, at any point, leaves every file stored once. Keyed tables (current
-versions) are written as a new version folder and then published (see
-``rxledger.sources.sinks``), so readers never see half a merge.
+All of them are keyed tables (``rxledger.sources.keyed_table``): a merge rewrites only
+the part that holds keys of the batch, and re-running a job after a stop, at any point,
+merges every file once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,14 +28,8 @@ from rxledger.schemas import (
 )
 from rxledger.session import job_dir, reliable_checkpoint
 from rxledger.sources.claim_files import ingest_claim_batches, ingest_pharmacy_files, ingest_reversal_batches
-from rxledger.sources.sinks import (
-    current_run_dir,
-    new_run_id,
-    publish_run,
-    read_json_report,
-    write_json_report,
-    write_partitioned_parquet,
-)
+from rxledger.sources.keyed_table import KeyedTable
+from rxledger.sources.sinks import read_json_report, write_json_report
 from rxledger.sources.tables import ClaimTables, read_claims, read_reversals, read_table
 
 
@@ -49,9 +38,10 @@ def _fields(schema: T.StructType) -> list[str]:
 
 
 def store_by_file(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
-    """Store ``df``, a complete table, partitioned by file at ``path`` and return the stored table."""
-    write_partitioned_parquet(df, path, "source_file", replace_all=True)
-    return df.sparkSession.read.schema(schema).parquet(path).select(*_fields(schema))
+    """Store ``df``, a complete table of rows per file, at ``path`` and return the stored table."""
+    table = KeyedTable(df.sparkSession, path, schema, ["source_file"])
+    table.merge(df, df.sparkSession.createDataFrame([], "name string, digest long"), lambda _, rows: rows, replace_all=True)
+    return table.rows()
 
 
 # Per-file partial totals and counts.
@@ -140,32 +130,35 @@ def batch_claim_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_claim_batches(batches: DataFrame, loaded_claims: DataFrame, claims_dir: str, quarantine_dir: str) -> DataFrame:
-    """Load new raw claim files: valid rows into ``claims_dir``, invalid rows into ``quarantine_dir``.
+    """Load new raw claim files: valid rows into the table at ``claims_dir``, invalid rows into ``quarantine_dir``.
 
-    Files already among ``loaded_claims`` are skipped whole. Each file's rows
-    replace that file's partition, quarantine first, so a stop at any point and a
-    re-run leave every file loaded exactly once. Returns the loaded valid rows.
+    Files already among ``loaded_claims`` or in the table are skipped whole. A file counts as
+    loaded together with its rows, after its invalid rows are in quarantine, so a stop at any
+    point and a re-run leave every file loaded exactly once. Returns the table's valid rows of
+    all files that are not among ``loaded_claims``.
     """
-    spark = batches.sparkSession
+    table = KeyedTable(batches.sparkSession, claims_dir, CLAIMS_SCHEMA, ["source_file"])
+    open_files = b.new_claim_batches(batches, loaded_claims)
+    names = open_files.select("source_file")
     # The names of the new files: one row per file, kept so later steps reuse them.
-    new_files = reliable_checkpoint(b.new_claim_batches(batches.select("source_file"), loaded_claims))
-    fresh = batches.join(new_files, "source_file", "left_semi")
-    parsed = ingest_claim_batches(fresh).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid, invalid = b.split_loaded_rows(parsed)
-        (
-            invalid.hint("rebalance", "source_file")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("ignoreNullFields", "false")
-            .partitionBy("source_file")
-            .json(quarantine_dir)
-        )
-        write_partitioned_parquet(valid, claims_dir, "source_file")
-    finally:
-        parsed.unpersist()
-    stored = spark.read.schema(CLAIMS_SCHEMA).parquet(claims_dir)
-    return stored.join(new_files, "source_file", "left_semi").select(*_fields(CLAIMS_SCHEMA))
+    new_files = reliable_checkpoint(names.join(table.merged().withColumnRenamed("name", "source_file"), "source_file", "left_anti"))
+    if not new_files.isEmpty():
+        parsed = ingest_claim_batches(batches.join(new_files, "source_file", "left_semi")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            valid, invalid = b.split_loaded_rows(parsed)
+            (
+                invalid.hint("rebalance", "source_file")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .option("ignoreNullFields", "false")
+                .partitionBy("source_file")
+                .json(quarantine_dir)
+            )
+            merged = new_files.select(F.col("source_file").alias("name"), F.lit(None).cast("long").alias("digest"))
+            table.merge(valid, merged, lambda before, rows: before.unionByName(rows))
+        finally:
+            parsed.unpersist()
+    return table.rows().join(names, "source_file", "left_semi").select(*_fields(CLAIMS_SCHEMA))
 
 
 def load_claim_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,46 +174,18 @@ def load_claim_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Current versions of claims and reversals.
 
 
-def _published(spark: SparkSession, store_dir: str, name: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        run_dir = current_run_dir(spark, store_dir)
-    except (FileNotFoundError, AnalysisException):
-        return None
-    return spark.read.schema(schema).parquet(f"{run_dir}/{name}").select(*_fields(schema))
-
-
-def _publish_tables(spark: SparkSession, store_dir: str, tables: dict[str, DataFrame]) -> str:
-    run_id = new_run_id()
-    run_dir = f"{store_dir}/runs/{run_id}"
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{run_dir}/{name}")
-    publish_run(spark, store_dir, run_id)
-    return run_dir
-
-
-_BATCHES_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType())])
 _CLAIM_VERSIONS_SCHEMA = T.StructType([*CLAIMS_SCHEMA.fields, T.StructField("versions", T.LongType())])
 _REVERSAL_VERSIONS_SCHEMA = T.StructType([*REVERSALS_SCHEMA.fields, T.StructField("copies", T.LongType())])
 
 
-def _upsert(store_dir: str, batch: DataFrame, batch_id: str, schema: T.StructType, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-    """Merge ``batch`` into the stored table, unless a batch of that id has been merged before."""
-    spark = batch.sparkSession
-    current = _published(spark, store_dir, "table", schema)
-    merged = _published(spark, store_dir, "batches", _BATCHES_SCHEMA)
-    if current is None or merged is None:
-        current, merged = spark.createDataFrame([], schema), spark.createDataFrame([], _BATCHES_SCHEMA)
-    elif not merged.where(F.col("batch_id") == batch_id).isEmpty():
-        return current
-    merged = merged.unionByName(spark.createDataFrame([(batch_id,)], _BATCHES_SCHEMA))
-    run_dir = _publish_tables(spark, store_dir, {"table": merge(current, batch), "batches": merged})
-    return spark.read.schema(schema).parquet(f"{run_dir}/table")
+def claim_versions_table(spark: SparkSession, store_dir: str) -> KeyedTable:
+    """The stored table of current claim versions."""
+    return KeyedTable(spark, store_dir, _CLAIM_VERSIONS_SCHEMA, ["id"])
 
 
-def _replace(store_dir: str, table: DataFrame, schema: T.StructType) -> DataFrame:
-    """Publish ``table``, computed from all rows, as the new stored version."""
-    run_dir = _publish_tables(table.sparkSession, store_dir, {"table": table})
-    return table.sparkSession.read.schema(schema).parquet(f"{run_dir}/table")
+def latest_reversals_table(spark: SparkSession, store_dir: str) -> KeyedTable:
+    """The stored table of current reversals."""
+    return KeyedTable(spark, store_dir, _REVERSAL_VERSIONS_SCHEMA, ["id"])
 
 
 def upsert_claim_versions(store_dir: str, batch: DataFrame, batch_id: str) -> DataFrame:
@@ -229,25 +194,61 @@ def upsert_claim_versions(store_dir: str, batch: DataFrame, batch_id: str) -> Da
     The rows of one delivered file may come in several batches. A batch sent again
     under the same ``batch_id`` changes nothing.
     """
-    return _upsert(store_dir, batch, batch_id, _CLAIM_VERSIONS_SCHEMA, vs.merge_claim_versions)
+    table = claim_versions_table(batch.sparkSession, store_dir)
+    table.merge_batch(batch, batch_id, vs.merge_claim_versions)
+    return table.rows()
 
 
 def current_claim_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table = vs.current_claim_versions(read_claims(spark, tables_dir))
-    return _replace(job_dir(spark, "current_claim_versions", tables_dir, layout="2"), table, _CLAIM_VERSIONS_SCHEMA)
+    """Merge newly delivered claim files into the stored table of current claim versions."""
+    table = claim_versions_table(spark, job_dir(spark, "current_claim_versions", tables_dir, layout="3"))
+    return table.merge_new_files(read_claims(spark, tables_dir), vs.merge_claim_versions)
 
 
 def upsert_latest_reversals(store_dir: str, batch: DataFrame, batch_id: str) -> DataFrame:
     """Merge a batch of reversal rows into the stored current reversals; see :func:`upsert_claim_versions`."""
-    return _upsert(store_dir, batch, batch_id, _REVERSAL_VERSIONS_SCHEMA, r.merge_latest_reversals)
+    table = latest_reversals_table(batch.sparkSession, store_dir)
+    table.merge_batch(batch, batch_id, r.merge_latest_reversals)
+    return table.rows()
 
 
 def latest_reversals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table = r.latest_reversals(read_reversals(spark, tables_dir))
-    return _replace(job_dir(spark, "latest_reversals", tables_dir, layout="2"), table, _REVERSAL_VERSIONS_SCHEMA)
+    """Merge newly delivered reversal files into the stored table of current reversals."""
+    table = latest_reversals_table(spark, job_dir(spark, "latest_reversals", tables_dir, layout="3"))
+    return table.merge_new_files(read_reversals(spark, tables_dir), r.merge_latest_reversals)
+
+
+def apply_reversal_files(table: KeyedTable, claims: DataFrame, reversals: DataFrame, delivered: DataFrame, directory: DataFrame) -> DataFrame:
+    """Apply newly ``delivered`` reversals to a stored claim metrics table.
+
+    ``reversals`` are those that the metrics know. Only the keys whose metrics change are
+    replaced, and delivered files are recorded with them, so that a rerun applies none twice.
+    Returns the changed metrics, before and after.
+    """
+    spark = claims.sparkSession
+    changed = reliable_checkpoint(m.restated_metrics(claims, reversals, delivered, directory))
+    if table.rows().isEmpty():
+        table.merge(m.claim_metrics(claims, reversals, directory), spark.createDataFrame([], "name string, digest long"), lambda _, rows: rows, replace_all=True)
+    files = delivered.select(F.col("source_file").alias("name"), F.lit(None).cast("long").alias("digest")).distinct()
+    files = reliable_checkpoint(files.join(table.merged(), "name", "left_anti"))
+    if not files.isEmpty():
+        now = changed.select("npi", "ndc", *[F.col(f"{c}_new").alias(c) for c in ("reverted", "fills", "total_price", "avg_price")])
+        table.merge(now, files, m.replace_metrics)
+    return changed
+
+
+def delivered_reversal_restatement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply newly delivered reversal files to the stored claim metrics; returns what changed."""
+    t = ClaimTables.load(spark, tables_dir)
+    table = KeyedTable(spark, job_dir(spark, "delivered_reversal_restatement", tables_dir), METRICS_SCHEMA, ["npi", "ndc"])
+    delivered = read_table(spark, tables_dir, "reversal_batches").join(t.reversals.select("source_file").distinct(), "source_file", "left_anti")
+    return apply_reversal_files(table, t.claims, t.reversals, ingest_reversal_batches(delivered), t.directory)
 
 
 __all__ = [name for name in dir() if name.endswith("_job")] + [
+    "apply_reversal_files",
+    "claim_versions_table",
+    "latest_reversals_table",
     "load_claim_batches",
     "store_by_file",
     "upsert_claim_versions",
