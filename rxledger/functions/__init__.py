@@ -13,6 +13,7 @@ from rxledger.functions.columns import (
     parse_number_text,
     relative_close,
     round_half_up_10,
+    trim_white_space,
     unit_price,
     week_start,
     zero_normalized,
@@ -31,6 +32,7 @@ __all__ = [
     "parse_number_text",
     "relative_close",
     "round_half_up_10",
+    "trim_white_space",
     "unit_price",
     "week_start",
     "zero_normalized",

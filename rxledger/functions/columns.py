@@ -67,6 +67,11 @@ def unit_price(total: str | Column, quantity: str | Column, rounded: bool = True
     return round_half_up_10(q) if rounded else q
 
 
+def trim_white_space(c: str | Column) -> Column:
+    """Text without leading and trailing characters that Unicode counts as white space."""
+    return F.regexp_replace(_col(c), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
+
+
 def nan_to_null(c: str | Column) -> Column:
     """NaN becomes null, so that sorts can put both last."""
     x = _col(c)

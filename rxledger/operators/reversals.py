@@ -15,9 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxledger.functions import epoch_micros
+from rxledger.functions import epoch_micros, is_valid, zero_normalized
 from rxledger.operators.joins import join_salting_nulls
 from rxledger.operators.medians import running_counts_by
+from rxledger.session import reliable_checkpoint
 
 
 def reversal_tally(reversals: DataFrame) -> DataFrame:
@@ -141,6 +142,56 @@ def reversal_lag_by_drug(claims: DataFrame, reversals: DataFrame) -> DataFrame:
     )
 
 
+def first_reversals(reversals: DataFrame) -> DataFrame:
+    """``_rev_claim_id, reversed_at``: the earliest known reversal time of each claim id."""
+    timed = reversals.where(F.col("claim_id").isNotNull() & F.col("timestamp").isNotNull())
+    return timed.groupBy(F.col("claim_id").alias("_rev_claim_id")).agg(F.min("timestamp").alias("reversed_at"))
+
+
+def reversed_claim_rebills(claims: DataFrame, reversals: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Valid claims with a timed reversal, each with the next claim that bills the same again.
+
+    The rebill is the first valid claim at or after the earliest reversal with equal pharmacy, drug
+    and quantity and another id; ties go to the smallest id, then price. Claims and reversals are
+    sorted together over all partitions by pharmacy, drug, quantity and time, so that even one busy
+    combination spreads over many tasks. What a partition does not answer comes from the first
+    claims of the following ones.
+    """
+    valid = claims.where(is_valid()).withColumn("units", zero_normalized("quantity"))
+    reversed_ = join_on_claim_id(valid, first_reversals(reversals), "inner").select("id", "ndc", "npi", "quantity", "price", "reversed_at", "units")
+    group = ["npi", "ndc", "units"]
+    keyed = F.col("npi").isNotNull() & F.col("ndc").isNotNull()
+    bills = valid.where(keyed & F.col("id").isNotNull() & F.col("timestamp").isNotNull()).groupBy(*group, F.col("timestamp").alias("at"), "id").agg(F.min("price").alias("price"))
+    events = reversed_.where(keyed).withColumn("at", F.col("reversed_at")).withColumn("bill", F.lit(0)).unionByName(bills.withColumn("bill", F.lit(1)), allowMissingColumns=True)
+    parts = partitions or int(claims.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A reversal sorts before the claims of the same second, which may be its rebills.
+    events = reliable_checkpoint(events.repartitionByRange(parts, *group, "at", "bill", "id", "price").withColumn("part", F.spark_partition_id()))
+
+    here = Window.partitionBy("part", *group)
+    before, after = (here.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1) for order in (("at", "bill", "id"), (F.desc("at"), F.desc("bill"), F.desc("id"))))
+    is_bill = F.col("bill") == 1
+    claim = F.when(is_bill, F.struct("id", "at", "price"))
+    # For each claim the next one with another id, in case the first answer is the reversed claim itself.
+    changes = events.withColumn("claim", claim).withColumn("previous", F.last(F.when(is_bill, F.col("id")), ignorenulls=True).over(before))
+    changes = changes.withColumn("change", F.when(is_bill & ~F.col("id").eqNullSafe(F.col("previous")), F.col("claim")))
+    placed = changes.withColumn("two", F.when(is_bill, F.array("claim", F.last("change", ignorenulls=True).over(after))))
+    placed = placed.withColumn("next", F.last("two", ignorenulls=True).over(after))
+
+    firsts = placed.where(is_bill).groupBy("part", *group).agg(F.min_by("two", F.struct("at", "id")).alias("two"))
+    groups = placed.select("part", *group).distinct().join(firsts, ["part", *group], "left")
+    later = F.flatten(F.reverse(F.collect_list("two").over(Window.partitionBy(*group).orderBy(F.desc("part")).rowsBetween(Window.unboundedPreceding, -1))))
+    later = groups.withColumn("all", F.filter(later, lambda c: c.isNotNull()))
+    other = F.get(F.filter("all", lambda c: c["id"] != F.get("all", F.lit(0))["id"]), F.lit(0))
+    later = later.where(F.size("all") > 0).select("part", *group, F.array(F.get("all", F.lit(0)), other).alias("later"))
+
+    none = F.array().cast("array<struct<id:string,at:timestamp_ntz,price:double>>")
+    answers = F.concat(F.coalesce("next", none), F.coalesce("later", none))
+    found = placed.where(~is_bill).join(later, ["part", *group], "left").withColumn("rebill", F.get(F.filter(answers, lambda c: c["id"] != F.col("id")), F.lit(0)))
+    columns = ["id", "ndc", "npi", "quantity", "price", "reversed_at"]
+    found = found.select(*columns, "rebill").unionByName(reversed_.where(~keyed).select(*columns), allowMissingColumns=True)
+    return found.select(*columns, F.col("rebill.id").alias("rebill_id"), F.col("rebill.at").alias("rebilled_at"), F.col("rebill.price").alias("rebill_price"))
+
+
 def _latest_winners(rows: DataFrame) -> DataFrame:
     # row_number() <= 1 is planned as a group limit that keeps one row per id on
     # each map task before the shuffle, so a much re-sent id costs no more than others.

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxledger.functions import DECIMAL_SUM_TYPE, decimal_sum, epoch_micros, is_valid, unit_price, week_start
+from rxledger.functions import DECIMAL_SUM_TYPE, decimal_sum, epoch_micros, is_valid, month_start, unit_price, week_start
+from rxledger.operators.reversals import first_reversals, join_on_claim_id
+from rxledger.operators.validity import counted_claims
 from rxledger.session import bounded_broadcast, reliable_checkpoint
 
 
@@ -90,3 +92,30 @@ def late_arrivals_by_file(claims: DataFrame, lag_seconds: int = 86_400, partitio
     return files.join(late, "source_file", "left").select(
         "source_file", "rows", "min_ts", "max_ts", "prior_max", F.coalesce("late_rows", F.lit(0)).alias("late_rows")
     )
+
+
+def reversal_development(claims: DataFrame, reversals: DataFrame, directory: DataFrame) -> DataFrame:
+    """Per month of counted claims: how many were reversed so many months later, and for how much.
+
+    ``cum_price`` adds up a month's reversed prices to that point, and ``cum_share`` divides it by
+    the prices of all the month's counted claims. The earliest timed reversal counts; one before
+    its claim's month gives a negative number of months.
+    """
+    counted = counted_claims(claims, directory).where(F.col("timestamp").isNotNull()).select("id", "timestamp", "price")
+    months = lambda c: F.year(c) * 12 + F.month(c)
+    rows = join_on_claim_id(counted, first_reversals(reversals), "left")
+    totals = rows.groupBy(month_start("timestamp").alias("claim_month"), (months("reversed_at") - months("timestamp")).alias("months_later")).agg(
+        F.count("*").alias("reversed_claims"), decimal_sum("price").alias("total")
+    )
+    # Claims without a reversal have no months_later; they only count in the month's total.
+    month = Window.partitionBy("claim_month")
+    so_far = F.sum("total").over(month.orderBy(F.asc_nulls_last("months_later")))
+    summed = totals.withColumn("so_far", so_far).withColumn("all", F.sum("total").over(month)).where(F.col("months_later").isNotNull())
+    return summed.select(
+        "claim_month",
+        "months_later",
+        "reversed_claims",
+        F.col("total").cast("double").alias("reversed_price"),
+        F.col("so_far").cast("double").alias("cum_price"),
+        unit_price("so_far", "all", rounded=False).alias("cum_share"),
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.functions import is_invalid, is_valid
+from rxledger.functions import is_invalid, is_valid, trim_white_space
 from rxledger.operators.joins import join_salting_nulls
 from rxledger.session import fits_broadcast
 
@@ -89,3 +89,26 @@ def claims_without_invalid_ids(claims: DataFrame) -> DataFrame:
     return join_salting_nulls(valid, ["source_file", "id"], bad_keys, ["_bad_file", "_bad_id"], "left_anti").select(
         *claims.columns
     )
+
+
+def standard_ndc(c: str) -> F.Column:
+    """A drug code without outer white space, and without the hyphens of the form 5-4-2."""
+    code = trim_white_space(c)
+    return F.when(code.rlike("^[0-9]{5}-[0-9]{4}-[0-9]{2}$"), F.replace(code, F.lit("-"), F.lit(""))).otherwise(code)
+
+
+def standard_npi(c: str) -> F.Column:
+    """A pharmacy id without outer white space; one of fewer than 10 digits gets its leading zeros back."""
+    code = trim_white_space(c)
+    return F.when(code.rlike("^[0-9]{1,9}$"), F.lpad(code, 10, "0")).otherwise(code)
+
+
+def standardized_claims(claims: DataFrame, directory: DataFrame) -> DataFrame:
+    """All claims with repaired drug and pharmacy codes.
+
+    ``repaired`` tells whether a code changed, and ``listed`` whether the directory, repaired in the
+    same way, holds the pharmacy. A second repair changes nothing.
+    """
+    same = F.col("ndc").eqNullSafe(standard_ndc("ndc")) & F.col("npi").eqNullSafe(standard_npi("npi"))
+    fixed = claims.withColumns({"repaired": ~same, "ndc": standard_ndc("ndc"), "npi": standard_npi("npi")})
+    return with_listed_flag(fixed, directory.withColumn("npi", standard_npi("npi"))).select(*claims.columns, "repaired", "listed")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxledger.functions import is_valid, nan_to_null
+from rxledger.functions import is_valid, nan_to_null, trim_white_space
 from rxledger.schemas import CLAIM_COLUMNS
 
 # Order of competing rows of one claim id: the latest file first, then valid rows,
@@ -61,13 +61,9 @@ def duplicate_claim_ids(claims: DataFrame) -> DataFrame:
     return stats.where(F.col("rows") >= 2)
 
 
-# Leading or trailing characters with the Unicode White_Space property.
-_EDGE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
-
-
 def canonical_id(c: str) -> F.Column:
     """Trim Unicode white space, then lower-case."""
-    return F.lower(F.regexp_replace(F.col(c), _EDGE_SPACE, ""))
+    return F.lower(trim_white_space(c))
 
 
 def id_case_conflicts(claims: DataFrame, reversals: DataFrame) -> DataFrame:

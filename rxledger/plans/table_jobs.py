@@ -81,6 +81,19 @@ def reversal_lag_by_drug_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.reversal_lag_by_drug(read_claims(spark, tables_dir), read_reversals(spark, tables_dir))
 
 
+def reversed_claim_rebills_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return r.reversed_claim_rebills(read_claims(spark, tables_dir), read_reversals(spark, tables_dir))
+
+
+def reversal_development_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ClaimTables.load(spark, tables_dir)
+    return tl.reversal_development(t.claims, t.reversals, t.directory)
+
+
+def standardized_claims_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return v.standardized_claims(read_claims(spark, tables_dir), read_directory(spark, tables_dir))
+
+
 def billable_claims_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ClaimTables.load(spark, tables_dir)
     return m.billable_claims(t.claims, t.reversals, t.directory)

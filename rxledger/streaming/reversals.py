@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rxledger.functions import DECIMAL_SUM_TYPE, unit_price
+from rxledger.operators.reversals import merge_latest_reversals
 from rxledger.operators.validity import counted_claims
+from rxledger.plans.stores import latest_reversals_table
 from rxledger.schemas import CLAIM_COLUMNS, CLAIMS_SCHEMA, REVERSALS_SCHEMA
 from rxledger.session import job_dir
+from rxledger.sources.keyed_table import KeyedTable
 from rxledger.sources.tables import read_directory, stream_path
 from rxledger.streaming.common import STREAM_LAYOUT, latest_version, read_stream, run, write_version
 
@@ -173,6 +178,34 @@ def current_reversal_matches(pairs: DataFrame, claims: DataFrame) -> DataFrame:
     return pairs.select(*CLAIM_COLUMNS, F.col("reverted").cast("int")).unionByName(unpaired)
 
 
+def stream_latest_reversals(reversals_path: str, table: KeyedTable, checkpoint_dir: str, until_done: bool = True) -> StreamingQuery:
+    """Keep the stored table of current reversals up to date as reversals arrive, in any order.
+
+    Each micro-batch rewrites only the part of the table that holds its ids. The table records
+    the micro-batches merged into it, so one that is replayed after a stop changes nothing. The
+    checkpoint and the table belong together; remove both to start anew.
+    """
+
+    def merge(batch: DataFrame, epoch_id: int) -> None:
+        replace(table, spark=batch.sparkSession).merge_batch(batch, f"micro-batch {epoch_id}", merge_latest_reversals)
+
+    query = (
+        read_stream(table.spark, reversals_path, REVERSALS_SCHEMA)
+        .writeStream.foreachBatch(merge)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    return run(query, until_done)
+
+
+def streaming_latest_reversals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = job_dir(spark, "streaming_latest_reversals", tables_dir, layout=STREAM_LAYOUT)
+    table = latest_reversals_table(spark, f"{out}/table")
+    stream_latest_reversals(stream_path(tables_dir, "claim_reversals"), table, f"{out}/checkpoint")
+    return table.rows()
+
+
 def streaming_claim_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_dir(spark, "streaming_claim_metrics", tables_dir, layout=STREAM_LAYOUT)
     stream_claim_metrics(

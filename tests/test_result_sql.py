@@ -37,6 +37,7 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, name):
         ("streaming_most_prescribed_quantities", "most_prescribed_quantities"),
         ("streaming_weekly_drug_fills", "weekly_drug_fills"),
         ("streaming_reversal_matches", "claim_reversal_matches"),
+        ("streaming_latest_reversals", "latest_reversals"),
         ("claim_reports_run", "claim_metrics"),
     ],
 )
