@@ -2,9 +2,9 @@
 
 from rxledger.functions.columns import (
     DECIMAL_SUM_TYPE,
-    decimal_sum,
     epoch_micros,
     epoch_millis,
+    exact_sum,
     is_invalid,
     is_valid,
     month_start,
@@ -21,9 +21,9 @@ from rxledger.functions.columns import (
 
 __all__ = [
     "DECIMAL_SUM_TYPE",
-    "decimal_sum",
     "epoch_micros",
     "epoch_millis",
+    "exact_sum",
     "is_invalid",
     "is_valid",
     "month_start",

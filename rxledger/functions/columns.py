@@ -10,8 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Money and quantities are summed as decimals so a total does not depend on the
-# order in which partitions are combined: repartitioning the claims, or rolling
-# per-file partial totals up later, gives bit-identical results.
+# order in which partitions are combined.
 DECIMAL_SUM_TYPE = "decimal(38,10)"
 
 # Above this magnitude a double has no tenth decimal left to round.
@@ -45,9 +44,22 @@ def is_invalid(quantity: str | Column = "quantity", price: str | Column = "price
     return ~is_valid(quantity, price)
 
 
-def decimal_sum(c: str | Column) -> Column:
-    """Order-independent sum: the values are cast to decimal before adding."""
-    return F.sum(_col(c).cast(DECIMAL_SUM_TYPE))
+def exact_sum(c: str | Column) -> Column:
+    """Sum of doubles that does not depend on the order of the rows; null without values.
+
+    Values below 1e17 are added as decimals with ten places and larger ones as whole numbers, which
+    loses nothing. An infinite value makes the sum infinite. Only finite values from 1e30 on are
+    added as doubles, whose last digit may depend on the order.
+    """
+    x = _col(c).cast("double")
+    size = F.abs(x)
+    parts = [
+        F.sum(F.when(size < F.lit(1e17), x).cast(DECIMAL_SUM_TYPE)),
+        F.sum(F.when((size >= F.lit(1e17)) & (size < F.lit(1e30)), x).cast("decimal(38,0)")),
+        F.sum(F.when(size >= F.lit(1e30), x)),
+    ]
+    small, large, rest = (F.coalesce(part.cast("double"), F.lit(0.0)) for part in parts)
+    return F.when(F.count(x) > 0, small + large + rest)
 
 
 def round_half_up_10(c: str | Column) -> Column:

@@ -7,8 +7,8 @@ filtered before the only large shuffle (the join with the per-id reversal tally)
 the aggregate after it combines partially on the map side, so a busy pharmacy or
 drug never gathers its raw rows in one task.
 
-Sums are kept as decimals until the end (see ``rxledger.functions.decimal_sum``),
-so metrics equal their roll-up from any split of the files, bit for bit.
+Sums do not depend on the order of rows (see ``rxledger.functions.exact_sum``), so
+metrics equal their roll-up from any split of the files.
 """
 
 from __future__ import annotations
@@ -18,17 +18,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxledger.functions import DECIMAL_SUM_TYPE, decimal_sum, month_start, relative_close, round_half_up_10, unit_price
+from rxledger.functions import exact_sum, month_start, relative_close, round_half_up_10, unit_price
 from rxledger.operators.reversals import attach_reversal_counts, join_on_claim_id
 from rxledger.operators.validity import chain_memberships, counted_claims
 
 METRIC_KEYS = ("npi", "ndc")
 
 
-def _zero():
-    return F.lit(0).cast(DECIMAL_SUM_TYPE)
-
-
 def _open():
     """A counted claim row that no reversal names."""
     return F.col("reversals") == 0
@@ -40,13 +36,13 @@ def counted_with_reversals(claims: DataFrame, reversals: DataFrame, directory: D
     return attach_reversal_counts(counted_claims(claims, directory).select(*cols), reversals)
 
 
-def _decimal_totals(rows: DataFrame, keys: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:
-    """Per ``keys``: reversal pairs, fills, and decimal quantity and price sums of fills."""
+def _totals(rows: DataFrame, keys: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:
+    """Per ``keys``: reversal pairs, fills, and quantity and price sums of fills."""
     return rows.groupBy(*keys).agg(
         F.sum("reversals").alias("reverted"),
         F.count_if(_open()).alias("fills"),
-        F.coalesce(decimal_sum(F.when(_open(), F.col("quantity"))), _zero()).alias("sum_qty"),
-        F.coalesce(decimal_sum(F.when(_open(), F.col("price"))), _zero()).alias("total_price"),
+        F.coalesce(exact_sum(F.when(_open(), F.col("quantity"))), F.lit(0.0)).alias("sum_qty"),
+        F.coalesce(exact_sum(F.when(_open(), F.col("price"))), F.lit(0.0)).alias("total_price"),
         *extra,
     )
 
@@ -76,7 +72,7 @@ def claim_totals(
     claims: DataFrame, reversals: DataFrame, directory: DataFrame, keys: Sequence[str] = METRIC_KEYS
 ) -> DataFrame:
     """Per ``keys``: ``reverted``, ``fills``, ``sum_qty`` and ``total_price`` of counted claims."""
-    totals = _decimal_totals(counted_with_reversals(claims, reversals, directory, keys), keys)
+    totals = _totals(counted_with_reversals(claims, reversals, directory, keys), keys)
     return totals.select(
         *keys,
         F.col("reverted").cast("long").alias("reverted"),
@@ -95,10 +91,10 @@ def claim_metrics(claims: DataFrame, reversals: DataFrame, directory: DataFrame,
     """
     keys = list(METRIC_KEYS)
     if fills == "claims":
-        return _as_metrics(_decimal_totals(counted_with_reversals(claims, reversals, directory, keys), keys), keys)
+        return _as_metrics(_totals(counted_with_reversals(claims, reversals, directory, keys), keys), keys)
     if fills == "files":
         rows = counted_with_reversals(claims, reversals, directory, [*keys, "source_file"])
-        totals = _decimal_totals(rows, keys, [F.count_distinct("source_file").alias("files")])
+        totals = _totals(rows, keys, [F.count_distinct("source_file").alias("files")])
         return _as_metrics(totals.drop("fills").withColumnRenamed("files", "fills"), keys)
     raise ValueError(f"fills must be 'claims' or 'files', not {fills!r}")
 
@@ -122,7 +118,7 @@ def restated_metrics(claims: DataFrame, reversals: DataFrame, delivered: DataFra
     totals = rows.groupBy(*keys).agg(
         *[F.sum(c).alias(f"reverted_{c}") for c in ("old", "new")],
         *[F.count_if(F.col(c) == 0).alias(f"fills_{c}") for c in ("old", "new")],
-        *[F.coalesce(decimal_sum(F.when(F.col(c) == 0, F.col(a))), _zero()).alias(f"{a}_{c}") for a in ("quantity", "price") for c in ("old", "new")],
+        *[F.coalesce(exact_sum(F.when(F.col(c) == 0, F.col(a))), F.lit(0.0)).alias(f"{a}_{c}") for a in ("quantity", "price") for c in ("old", "new")],
     )
     changed = totals.where("reverted_new > reverted_old")
     prices = [unit_price(f"price_{c}", f"quantity_{c}").alias(f"avg_price_{c}") for c in ("old", "new")]
@@ -141,7 +137,7 @@ def claim_metrics_distinct_reversals(claims: DataFrame, reversals: DataFrame, di
     keys = list(METRIC_KEYS)
     rows = counted_with_reversals(claims, reversals, directory, keys)
     rows = rows.withColumn("reversals", F.least(F.col("reversals"), F.lit(1)))
-    return _as_metrics(_decimal_totals(rows, keys), keys)
+    return _as_metrics(_totals(rows, keys), keys)
 
 
 def files_per_key(claims: DataFrame, directory: DataFrame) -> DataFrame:
@@ -163,8 +159,8 @@ def rollup_batch_totals(batch_totals: DataFrame) -> DataFrame:
     totals = batch_totals.groupBy(*METRIC_KEYS).agg(
         F.sum("reverted").alias("reverted"),
         F.sum("fills").alias("fills"),
-        F.coalesce(decimal_sum("sum_qty"), _zero()).alias("sum_qty"),
-        F.coalesce(decimal_sum("total_price"), _zero()).alias("total_price"),
+        F.coalesce(exact_sum("sum_qty"), F.lit(0.0)).alias("sum_qty"),
+        F.coalesce(exact_sum("total_price"), F.lit(0.0)).alias("total_price"),
     )
     return _as_metrics(totals, list(METRIC_KEYS))
 
@@ -255,8 +251,8 @@ def batch_totals_drift(
         .agg(
             F.sum("reverted").alias("reverted"),
             F.sum("fills").alias("fills"),
-            decimal_sum("sum_qty").cast("double").alias("sum_qty"),
-            decimal_sum("total_price").cast("double").alias("total_price"),
+            exact_sum("sum_qty").cast("double").alias("sum_qty"),
+            exact_sum("total_price").cast("double").alias("total_price"),
         )
     )
     fresh = per_file_claim_totals(claims, reversals, directory)
@@ -273,7 +269,7 @@ def batch_totals_drift(
 def drug_metrics(claims: DataFrame, reversals: DataFrame, directory: DataFrame) -> DataFrame:
     """Per ``ndc`` over all listed pharmacies: pharmacies, reversals, fills, total and unit price."""
     rows = counted_with_reversals(claims, reversals, directory, ["ndc", "npi"])
-    totals = _decimal_totals(rows, ["ndc"], [F.count_distinct("npi").alias("pharmacies")])
+    totals = _totals(rows, ["ndc"], [F.count_distinct("npi").alias("pharmacies")])
     metrics = _as_metrics(totals, ["ndc", "pharmacies"])
     return metrics.select("ndc", F.col("pharmacies").cast("long"), "reverted", "fills", "total_price", "avg_price")
 
@@ -284,14 +280,14 @@ def chain_totals(claims: DataFrame, reversals: DataFrame, directory: DataFrame)
     Claims are reduced to one row per pharmacy before meeting the directory, so the
     join with chain memberships handles at most one row per pharmacy.
     """
-    per_npi = _decimal_totals(counted_with_reversals(claims, reversals, directory, ["npi"]), ["npi"])
+    per_npi = _totals(counted_with_reversals(claims, reversals, directory, ["npi"]), ["npi"])
     members = chain_memberships(directory).where(F.col("npi").isNotNull())
     joined = per_npi.join(members, "npi")
     return joined.groupBy("chain").agg(
         F.count_distinct("npi").alias("pharmacies"),
         F.sum("reverted").cast("long").alias("reverted"),
         F.sum("fills").cast("long").alias("fills"),
-        F.sum("total_price").cast("double").alias("total_price"),
+        exact_sum("total_price").alias("total_price"),
     )
 
 
@@ -316,4 +312,4 @@ def pharmacy_monthly_metrics(claims: DataFrame, reversals: DataFrame, directory:
         directory,
         keys,
     )
-    return _as_metrics(_decimal_totals(rows, keys), keys)
+    return _as_metrics(_totals(rows, keys), keys)

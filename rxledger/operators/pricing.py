@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxledger.functions import DECIMAL_SUM_TYPE, decimal_sum, is_valid, month_start, round_half_up_10, unit_price
+from rxledger.functions import exact_sum, is_valid, month_start, round_half_up_10, unit_price
 from rxledger.operators.joins import join_salting_nulls
 from rxledger.operators.medians import exact_median_by
 from rxledger.operators.metrics import counted_with_reversals
@@ -19,10 +19,6 @@ from rxledger.operators.reversals import attach_reversal_counts
 from rxledger.operators.validity import chain_memberships, known_pharmacy_claims, valid_claims
 
 
-def _zero():
-    return F.lit(0).cast(DECIMAL_SUM_TYPE)
-
-
 
 def _members(directory: DataFrame) -> DataFrame:
     """Distinct chain memberships with a chain name."""
@@ -80,12 +76,12 @@ def cheapest_chain_averages(claims: DataFrame, reversals: DataFrame, directory:
     """Per drug, the ``top_n`` chains with the lowest quantity-weighted unit price over all their pharmacies."""
     rows = counted_with_reversals(claims, reversals, directory, ["npi", "ndc"]).where(F.col("reversals") == 0)
     per_key = rows.groupBy("npi", "ndc").agg(
-        decimal_sum("quantity").alias("sum_qty"), decimal_sum("price").alias("total_price")
+        exact_sum("quantity").alias("sum_qty"), exact_sum("price").alias("total_price")
     )
     per_chain = (
         per_key.join(_members(directory), "npi")
         .groupBy("ndc", "chain")
-        .agg(F.sum("sum_qty").alias("sum_qty"), F.sum("total_price").alias("total_price"))
+        .agg(exact_sum("sum_qty").alias("sum_qty"), exact_sum("total_price").alias("total_price"))
         .withColumn("avg_price", unit_price("total_price", "sum_qty"))
     )
     order = Window.partitionBy("ndc").orderBy(F.col("avg_price").asc_nulls_last(), F.col("chain").asc())
@@ -97,8 +93,8 @@ def _open_counted_per_key(claims: DataFrame, reversals: DataFrame, directory: Da
     rows = counted_with_reversals(claims, reversals, directory, ["npi", "ndc"]).where(F.col("reversals") == 0)
     return rows.groupBy("npi", "ndc").agg(
         F.count(F.lit(1)).alias("claims"),
-        F.coalesce(decimal_sum("quantity"), _zero()).alias("sum_qty"),
-        F.coalesce(decimal_sum("price"), _zero()).alias("total_price"),
+        F.coalesce(exact_sum("quantity"), F.lit(0.0)).alias("sum_qty"),
+        F.coalesce(exact_sum("price"), F.lit(0.0)).alias("total_price"),
     )
 
 
@@ -115,8 +111,8 @@ def chain_drug_price_rollup(claims: DataFrame, reversals: DataFrame, directory:
         .agg(
             F.grouping_id().alias("_gid"),
             F.sum("claims").alias("claims"),
-            F.sum("sum_qty").alias("sum_qty"),
-            F.sum("total_price").alias("total_price"),
+            exact_sum("sum_qty").alias("sum_qty"),
+            exact_sum("total_price").alias("total_price"),
         )
         .where(F.col("_gid") < 3)
         .select(
@@ -129,7 +125,7 @@ def chain_drug_price_rollup(claims: DataFrame, reversals: DataFrame, directory:
         )
     )
     overall = per_key.agg(
-        F.sum("claims").alias("claims"), F.sum("sum_qty").alias("sum_qty"), F.sum("total_price").alias("total_price")
+        F.sum("claims").alias("claims"), exact_sum("sum_qty").alias("sum_qty"), exact_sum("total_price").alias("total_price")
     ).select(
         F.lit("all").alias("level"),
         F.lit(None).cast("string").alias("chain"),
@@ -174,8 +170,8 @@ def drug_monthly_unit_prices(claims: DataFrame, reversals: DataFrame, directory:
     rows = rows.where((F.col("reversals") == 0) & F.col("timestamp").isNotNull())
     monthly = rows.groupBy("ndc", month_start("timestamp").alias("month")).agg(
         F.count(F.lit(1)).alias("claims"),
-        decimal_sum("quantity").alias("sum_qty"),
-        decimal_sum("price").alias("total_price"),
+        exact_sum("quantity").alias("sum_qty"),
+        exact_sum("price").alias("total_price"),
     )
     return monthly.select(
         "ndc",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxledger.functions import DECIMAL_SUM_TYPE, decimal_sum, epoch_micros, is_valid, month_start, unit_price, week_start
+from rxledger.functions import exact_sum, epoch_micros, is_valid, month_start, unit_price, week_start
 from rxledger.operators.reversals import first_reversals, join_on_claim_id
 from rxledger.operators.validity import counted_claims
 from rxledger.session import bounded_broadcast, reliable_checkpoint
@@ -20,7 +20,7 @@ def daily_claim_volume(claims: DataFrame) -> DataFrame:
         F.count_if(~ok).alias("invalid_rows"),
         F.count_distinct("id").alias("distinct_ids"),
         F.count_distinct("npi").alias("distinct_pharmacies"),
-        F.coalesce(decimal_sum(F.when(ok, F.col("price"))), F.lit(0).cast(DECIMAL_SUM_TYPE))
+        F.coalesce(exact_sum(F.when(ok, F.col("price"))), F.lit(0.0))
         .cast("double")
         .alias("total_price"),
     )
@@ -34,14 +34,14 @@ def weekly_drug_fills(claims: DataFrame) -> DataFrame:
     rows = claims.where(is_valid() & F.col("timestamp").isNotNull())
     weekly = rows.groupBy("ndc", week_start("timestamp").alias("week")).agg(
         F.count(F.lit(1)).alias("claims"),
-        decimal_sum("quantity").alias("sum_qty"),
-        decimal_sum("price").alias("total_price"),
+        exact_sum("quantity").alias("sum_qty"),
+        exact_sum("price").alias("total_price"),
     )
     return finish_weekly(weekly)
 
 
 def finish_weekly(weekly: DataFrame) -> DataFrame:
-    """Final columns of weekly fills from decimal sums."""
+    """Final columns of weekly fills from sums."""
     return weekly.select(
         "ndc",
         "week",
@@ -105,12 +105,12 @@ def reversal_development(claims: DataFrame, reversals: DataFrame, directory: Dat
     months = lambda c: F.year(c) * 12 + F.month(c)
     rows = join_on_claim_id(counted, first_reversals(reversals), "left")
     totals = rows.groupBy(month_start("timestamp").alias("claim_month"), (months("reversed_at") - months("timestamp")).alias("months_later")).agg(
-        F.count("*").alias("reversed_claims"), decimal_sum("price").alias("total")
+        F.count("*").alias("reversed_claims"), exact_sum("price").alias("total")
     )
     # Claims without a reversal have no months_later; they only count in the month's total.
-    month = Window.partitionBy("claim_month")
-    so_far = F.sum("total").over(month.orderBy(F.asc_nulls_last("months_later")))
-    summed = totals.withColumn("so_far", so_far).withColumn("all", F.sum("total").over(month)).where(F.col("months_later").isNotNull())
+    month = Window.partitionBy("claim_month").orderBy(F.asc_nulls_last("months_later"))
+    whole = month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summed = totals.withColumn("so_far", F.sum("total").over(month)).withColumn("all", F.sum("total").over(whole)).where(F.col("months_later").isNotNull())
     return summed.select(
         "claim_month",
         "months_later",

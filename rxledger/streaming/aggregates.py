@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rxledger.functions import decimal_sum, is_valid, week_start
+from rxledger.functions import exact_sum, is_valid, week_start
 from rxledger.operators.quantities import (
     merge_quantity_counts,
     nest_quantities,
@@ -59,8 +59,8 @@ _WEEKLY_STATE = T.StructType(
         T.StructField("ndc", T.StringType()),
         T.StructField("week", T.DateType()),
         T.StructField("claims", T.LongType()),
-        T.StructField("sum_qty", T.DecimalType(38, 10)),
-        T.StructField("total_price", T.DecimalType(38, 10)),
+        T.StructField("sum_qty", T.DoubleType()),
+        T.StructField("total_price", T.DoubleType()),
     ]
 )
 
@@ -80,8 +80,8 @@ def stream_weekly_drug_fills(
         .groupBy("ndc", week_start("timestamp").alias("week"))
         .agg(
             F.count(F.lit(1)).alias("claims"),
-            decimal_sum("quantity").alias("sum_qty"),
-            decimal_sum("price").alias("total_price"),
+            exact_sum("quantity").alias("sum_qty"),
+            exact_sum("price").alias("total_price"),
         )
     )
     query = (

@@ -11,6 +11,7 @@ import random
 import pytest
 
 from rxledger.operators import reversals as r
+from rxledger.operators.metrics import claim_metrics, per_file_claim_totals, rollup_batch_totals
 from rxledger.operators.timeline import reversal_development
 from rxledger.operators.validity import standardized_claims
 from rxledger.plans.stores import apply_reversal_files, latest_reversals_table
@@ -109,3 +110,17 @@ def test_streamed_reversals_in_any_order_and_after_a_restart(spark, odd_dir, tmp
         stream_latest_reversals(str(tmp_path / "arriving"), table, str(tmp_path / "checkpoint"))
     want = r.latest_reversals(rows)
     assert table.rows().exceptAll(want).count() == 0 and want.exceptAll(table.rows()).count() == 0
+
+
+def test_sums_hold_infinite_and_very_large_prices_in_any_order(spark):
+    prices = {"huge": [1e29, 3.5, 1e17, 2e29, 0.1, 1e18] * 3, "infinite": [1.5, float("inf"), 2.0], "large": [1e17, 0.25, 5e16]}
+    rows = [(f"{drug}{n}", drug, "p", 2.0, price, None) for drug, some in prices.items() for n, price in enumerate(some)]
+    directory = spark.createDataFrame([("x", "p")], DIRECTORY_SCHEMA)
+    found = []
+    for order in (rows, rows[::-1], sorted(rows, key=lambda row: row[4])):
+        claims = claims_of(spark, order).repartition(3)
+        found.append({x.ndc: (x.fills, x.total_price, x.avg_price) for x in claim_metrics(claims, reversals_of(spark, [("1", "other", None)]), directory).collect()})
+    assert found[0] == found[1] == found[2]
+    total = found[0]["huge"][1]
+    assert found[0]["infinite"] == (3, float("inf"), None) and found[0]["large"][1] == 1.5e17 and abs(total / 9e29 - 1) < 1e-9
+    assert rollup_batch_totals(per_file_claim_totals(claims, reversals_of(spark, [("1", "other", None)]), directory)).where("total_price > 8e29").count() == 2
