@@ -27,9 +27,10 @@ from rxledger.llm.text import stored, stored_meanwhile
 from rxledger.llm.word_hashes import WordHashes, hash_filter, may_hold
 from rxledger.operators.components import connected_components
 
-# Frequent n-grams, which go last in every set; only speed depends on which they are.
+# Frequent n-grams, which go last in every set; only speed depends on which they are. They are
+# counted where enough of the texts read at once hold them.
 MAX_FREQUENT = 100_000
-FREQUENT_IN_BATCH = 20
+TEXTS_AT_ONCE, FREQUENT_AT_ONCE = 2000, 10
 # Sets of a list's block that all others are compared with first.
 HEADS = 8
 # 64-bit words of a set's bitmap.
@@ -96,7 +97,7 @@ def _digest(hashes: np.ndarray) -> int:
 
 
 def _frequent(rows: DataFrame) -> np.ndarray:
-    """The most frequent n-grams, from those that each batch of ``rows`` reports as ``often``, ``times``."""
+    """The most frequent n-grams, from those that ``rows`` report as ``often``, ``times``."""
     counted = rows.select(F.explode(F.arrays_zip("often", "times")).alias("c")).groupBy("c.often").agg(F.sum("c.times").alias("n"))
     return np.array(sorted(r["often"] for r in counted.orderBy(F.desc("n"), "often").limit(MAX_FREQUENT).select("often").collect()), np.int64)
 
@@ -143,13 +144,17 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
     @F.pandas_udf("n long, digest long, bitmap binary, often array<long>, times array<long>")
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            sets = [shingles(t, size) for t in texts]
-            grams, n = np.unique(np.concatenate([*sets, np.zeros(0, np.int64)]), return_counts=True)
-            often = n >= FREQUENT_IN_BATCH
-            # The batch's first row carries its frequent n-grams.
-            first = lambda values: [values, *[None] * (len(sets) - 1)][: len(sets)]
-            bitmaps = [full_bitmap(s).tobytes() for s in sets]
-            yield pd.DataFrame({"n": [len(s) for s in sets], "digest": [_digest(s) for s in sets], "bitmap": bitmaps, "often": first(grams[often]), "times": first(n[often])})
+            # A few texts at a time, as their sets take up more memory than they do.
+            yield pd.concat([part(texts[i : i + TEXTS_AT_ONCE]) for i in range(0, max(1, len(texts)), TEXTS_AT_ONCE)])
+
+    def part(texts: pd.Series) -> pd.DataFrame:
+        sets = [shingles(t, size) for t in texts]
+        grams, n = np.unique(np.concatenate([*sets, np.zeros(0, np.int64)]), return_counts=True)
+        often = n >= FREQUENT_AT_ONCE
+        # The first row carries the frequent n-grams of all.
+        first = lambda values: [values, *[None] * (len(sets) - 1)][: len(sets)]
+        bitmaps = [full_bitmap(s).tobytes() for s in sets]
+        return pd.DataFrame({"n": [len(s) for s in sets], "digest": [_digest(s) for s in sets], "bitmap": bitmaps, "often": first(grams[often]), "times": first(n[often])})
 
     rows = stored(docs.select("id", describe("text").alias("s")).select("id", "s.*"), "shingle-sets")
     # The first document of each distinct set stands for all that share it.
@@ -160,15 +165,19 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [shingles(t, size) for t in batch["text"][may_hold(heads.value, batch["salt"].to_numpy())]]
-            grams = [leading(f, frequent.value, percent) for f in found]
-            digests = np.repeat(np.array([_digest(f) for f in found], np.int64), [len(g) for g in grams])
+            grams, digests = [], []
+            for text in batch["text"][may_hold(heads.value, batch["salt"].to_numpy())]:
+                found = shingles(text, size)
+                grams.append(leading(found, frequent.value, percent).copy())
+                digests.append(_digest(found))
+            digests = np.repeat(np.array(digests, np.int64), [len(g) for g in grams])
             yield pd.DataFrame({"gram": np.concatenate([*grams, np.zeros(0, np.int64)]), "digest": digests})
 
     listed = salted.mapInPandas(index, "gram long, digest long")
     shared = listed.groupBy("gram").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).where("a < b").select("gram")
     shared = stored(shared, "shared-shingles")
     wanted = context.broadcast(hash_filter(shared, "gram"))
+    filters = [frequent, heads, wanted]
 
     def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -202,6 +211,7 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
         pairs = stored(pairs.join(left, "a").join(right, "b").where(close("of_a.n", "of_a.bitmap", "of_b.n", "of_b.bitmap")).select("a", "b"), "close-pairs")
         used = stored(sets.join(ends(pairs), "digest"), "compared-sets")
         asked = context.broadcast(hash_filter(used.select(F.xxhash64("id").alias("place")), "place"))
+        filters.append(asked)
 
         def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
@@ -230,8 +240,8 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
     seeking = lambda of: of.withColumn("block", F.explode(F.array(*[F.col("block") + step for step in (-1, 0, 1)])))
     order = Window.partitionBy("gram", "block").orderBy(F.xxhash64("digest"))
     head = lists.withColumn("order", F.row_number().over(order)).where(F.col("order") <= HEADS)
-    heads = seeking(lists).alias("x").join(head.alias("y"), same_block & (F.col("x.digest") != F.col("y.digest")) & _may_link("x", "y", percent))
-    links = _fewer_links(verified(heads.select(F.greatest("x.digest", "y.digest").alias("a"), F.least("x.digest", "y.digest").alias("b"))))
+    promising = seeking(lists).alias("x").join(head.alias("y"), same_block & (F.col("x.digest") != F.col("y.digest")) & _may_link("x", "y", percent))
+    links = _fewer_links(verified(promising.select(F.greatest("x.digest", "y.digest").alias("a"), F.least("x.digest", "y.digest").alias("b"))))
     groups = stored(connected_components(links, "a", "b"), "first-groups")
     # Then only pairs of different groups are open.
     labelled = lists.join(groups, lists["digest"] == groups["node"], "left").withColumn("group", F.coalesce("component", "digest")).drop("node", "component")
@@ -242,6 +252,8 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
     named = sets.join(groups, sets["digest"] == groups["node"], "left").withColumn("group", F.coalesce("component", "digest")).select("digest", "id", "group")
     least = named.groupBy("group").agg(F.min("id").alias("component_id"))
     answers = stored(named.join(least, "group").select("digest", "component_id"), "set-groups")
+    for values in filters:
+        values.destroy()
     # Rows without a set or key stay out of the join, where they would all meet in one task.
     alone = rows.where("n = 0 or id is null").select("id", "n", F.col("id").alias("component_id"))
     grouped = rows.where("n > 0 and id is not null").join(answers, "digest").select("id", "n", "component_id")
