@@ -7,7 +7,6 @@ sums the rows of a text's n-grams in numpy.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +20,6 @@ BUCKETS = 1 << 15
 ORDERS = (1, 2, 3)
 # Longer texts are read in pieces of so many characters.
 PIECE = 1 << 20
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
@@ -92,7 +90,7 @@ def score_text(text: str | None, model: LanguageModel) -> tuple[str, float]:
     A text without letters, or a model without languages, gives ``und`` and 0. Ties go to
     the first language in alphabetical order.
     """
-    if not text or not model.languages or not _LETTER.search(text):
+    if not text or not model.languages or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0
     total = model.log_prior.copy()
     for buckets in ngram_buckets(text):
