@@ -43,7 +43,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, divergences and verdict of the quality rules for every document."""
     docs = read_table(spark, tables_dir, "documents")
-    judged = judge_quality(docs.select("doc_id", "text"), language_references(docs))
+    judged = judge_quality(docs.select("doc_id", "text", "lang"), language_references(docs), lang="lang")
     return judged.select(
         "doc_id",
         *[f"quality.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "class_divergence", "word_divergence")],

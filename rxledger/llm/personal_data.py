@@ -181,9 +181,9 @@ def find_personal_data(df: DataFrame, text: str = "text", rule: Disclosure = Dis
         return pd.Series([[{"start": s, "rank": r, "end": e} for s, r, e in pattern_spans(t)] for t in texts])
 
     columns = [F.col(c) for c in df.columns if c != into]
-    terms = disclosing_terms(df, text, rule).withColumnRenamed("body", "__body")
+    terms = disclosing_terms(df, text, rule).withColumnsRenamed({"body": "__body", "terms": "__terms"})
     found = df.withColumns({"__body": F.md5(F.coalesce(F.col(text), F.lit(""))), "__patterns": patterns(text)})
-    spans = F.sort_array(F.concat("__patterns", F.coalesce("terms", F.array().cast(SPANS))))
+    spans = F.sort_array(F.concat("__patterns", F.coalesce("__terms", F.array().cast(SPANS))))
     return found.join(terms, "__body", "left").select(*columns, spans.alias(into))
 
 

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxledger.llm.text import split_words
 
-# Frequent function words by language.
+# Frequent function words by language. Those of other languages are measured on the corpus.
 COMMON_WORDS = {
     "en": "the of and to in a is that for it was on are as with be by this from at".split(),
     "de": "der die und das ist von den mit nicht ein zu auch sich dem im für auf eine als des".split(),
@@ -53,13 +53,13 @@ class LanguageReference:
     words: dict[str, float] = field(default_factory=dict)
 
 
-def _histograms(df: DataFrame, text: str) -> DataFrame:
-    """Add ``__words``, ``__length``, the character classes and ``__found``, the common words in order.
+def _histograms(df: DataFrame, text: str, common: set[str]) -> DataFrame:
+    """Add ``__words``, ``__length``, the character classes and ``__found``, the ``common`` words in order.
 
     A common word counts as prose writes it: in small letters, capitalised or in capitals.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    written = {form for words in COMMON_WORDS.values() for w in words for form in (w, w.capitalize(), w.upper())}
+    written = {form for w in common for form in (w, w.capitalize(), w.upper())}
     df = df.withColumns({"__words": split_words(F.col(text)), "__length": F.length(body)})
     # One pass over the text finds the few characters of all patterns, which are then told apart.
     df = df.withColumn("__marks", F.regexp_replace(body, f"[^{''.join(CHARACTERS.values())}]+", ""))
@@ -80,13 +80,35 @@ def _common_words() -> Column:
     return F.transform(runs, lambda run: F.struct(F.get("__found", run["at"]).alias("word"), (run["stop"] - run["at"]).alias("n")))
 
 
+def measured_common_words(df: DataFrame, text: str = "text", lang: str = "lang", min_texts: int = 50, n_words: int = 20) -> dict[str, list[str]]:
+    """The ``n_words`` words found in most texts, for each ``lang`` without a list of its own.
+
+    Languages with fewer than ``min_texts`` texts are left out, as chance would pick their words.
+    Words are runs of letters, and ties go to the smaller word.
+    """
+    others = df.where(~F.col(lang).isin(*COMMON_WORDS)).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+    # The empty word stands in every text, so its count is the number of texts.
+    words = F.array_distinct(F.concat(F.array(F.lit("")), F.filter(split_words(F.lower("text")), lambda w: w.rlike(r"^[\p{L}\p{M}]+$"))))
+    counts = others.where("text is not null").select("lang", F.explode(words).alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
+    most = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    ranked = counts.where(F.col("n") >= 2).withColumn("rank", F.row_number().over(most)).where(F.col("rank") <= n_words + 1)
+    found: dict[str, list[str]] = {}
+    for name, word, n, _ in ranked.orderBy("lang", F.col("word") != "", "rank").collect():
+        if word == "" and n >= min_texts:
+            found[name] = []
+        elif name in found:
+            found[name].append(word)
+    return {name: words for name, words in found.items() if words}
+
+
 def language_references(df: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, LanguageReference]:
-    """Measure the references on all rows of ``df`` whose ``lang`` has a list of common words.
+    """Measure the references on all rows of ``df``: one for each ``lang`` with common words, listed or measured.
 
-    The result has one entry per listed language found, so its size does not depend on
-    the data. Languages without any text are left out.
+    The result has one small entry per language. Languages without enough text are left out.
     """
-    known = _histograms(df.where(F.col(lang).isin(*COMMON_WORDS)).select(F.col(text).alias("text"), F.col(lang).alias("lang")), "text")
+    common = COMMON_WORDS | measured_common_words(df, text, lang)
+    every = {w for words in common.values() for w in words}
+    known = _histograms(df.where(F.col(lang).isin(*common)).select(F.col(text).alias("text"), F.col(lang).alias("lang")), "text", every)
     kinds = F.array(*[F.struct(F.lit(f"class:{c}").alias("word"), F.col(f"__{c}").alias("n")) for c in CLASSES])
     totals: dict[str, dict[str, int]] = {}
     for name, word, n in known.select("lang", F.explode(F.concat(kinds, _common_words())).alias("c")).groupBy("lang", "c.word").agg(F.sum("c.n")).collect():
@@ -94,7 +116,7 @@ def language_references(df: DataFrame, text: str = "text", lang: str = "lang") -
     references = {}
     for name, counts in sorted(totals.items()):
         classes = {c: counts[f"class:{c}"] for c in CLASSES}
-        words = {w: counts[w] for w in COMMON_WORDS[name] if w in counts}
+        words = {w: counts[w] for w in common[name] if w in counts}
         if sum(classes.values()) and words:
             references[name] = LanguageReference(
                 {c: n / sum(classes.values()) for c, n in classes.items()},
@@ -140,20 +162,22 @@ def judge_quality(
     text: str = "text",
     rules: QualityRules = QualityRules(),
     into: str = "quality",
+    lang: str | None = None,
 ) -> DataFrame:
     """Add the struct ``into`` with the counts, divergences and verdict of each text.
 
     ``base_failed`` marks texts with too few words or too many repeated ones. ``kept`` is
     false for them and for texts of at least ``min_judged_words`` words that are far from
-    every reference. A null or empty text has no words and fails. Without references, the
-    counts alone decide. Rows are judged one by one, so repeated rows get equal results; a
+    every reference. A null or empty text has no words and fails. Common words do not count
+    against a text whose language, given in the column ``lang``, has no reference. Without
+    references, the counts alone decide. Rows are judged one by one, so repeated rows get equal results; a
     column named ``into`` is replaced, all others stay.
     """
     columns = [c for c in df.columns if c != into]
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     known = list(references.values())
-    work = _histograms(df, text).withColumn("__lines", lines)
+    work = _histograms(df, text, {w for r in known for w in r.words}).withColumn("__lines", lines)
     if known:
         work = work.withColumn("__shares", _word_shares(known))
     n = F.size("__words")
@@ -176,7 +200,8 @@ def judge_quality(
         }
     )
     failed = (F.col("__n") < rules.min_words) | (100 * F.col("__repeat") > rules.max_repeat_percent * F.col("__n"))
-    far = (F.col("__by_class") > rules.max_class_divergence) | (F.col("__by_word") > rules.max_word_divergence)
+    foreign = F.coalesce(~F.col(lang).isin(*references), F.lit(False)) if lang else F.lit(False)
+    far = (F.col("__by_class") > rules.max_class_divergence) | (~foreign & (F.col("__by_word") > rules.max_word_divergence))
     verdict = F.struct(
         F.col("__n").alias("n_words"),
         (F.col("__length") - F.col("__space")).cast("long").alias("word_chars"),

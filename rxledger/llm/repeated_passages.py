@@ -120,12 +120,12 @@ def remove_repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "te
     the same key do not remove each other's words. Null texts have no words, and rows with a
     null key keep all of theirs. A column named ``into`` is replaced.
     """
-    marks = repeated_hashes(df, key, text, min_words).groupBy("id").agg(F.collect_set("hash").alias("__repeated"))
+    marks = repeated_hashes(df, key, text, min_words).groupBy("id").agg(F.collect_set("hash").alias("__repeated")).withColumnRenamed("id", "__id")
 
     @F.pandas_udf("kept string, n_words long, n_removed long")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, repeated in batches:
             yield pd.DataFrame([cut_passages(t, r, min_words) for t, r in zip(texts, repeated, strict=True)], columns=["kept", "n_words", "n_removed"])
 
-    joined = df.join(marks, F.col(key) == marks["id"], "left").drop(marks["id"])
+    joined = df.join(marks, F.col(key) == F.col("__id"), "left").drop("__id")
     return joined.withColumn(into, cut(F.col(text), F.col("__repeated"))).drop("__repeated")
