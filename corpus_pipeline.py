@@ -22,7 +22,7 @@ from rxledger.sources.tables import read_table
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return judge_quality(docs, language_references(docs), into="__quality").where("__quality.kept").select(*docs.columns)
+    return judge_quality(docs, language_references(docs), into="__quality", lang="lang").where("__quality.kept").select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
