@@ -72,23 +72,46 @@ def cheapest_chains(metrics: DataFrame, directory: DataFrame, top_n: int = 2) ->
     return nest_chains(lowest_prices_ranked(first_per_price(chain_price_list(metrics, directory)), top_n))
 
 
+def _chain_unit_prices(per_key: DataFrame, directory: DataFrame) -> DataFrame:
+    """Quantity, price and unit price per drug and chain, from those per pharmacy and drug."""
+    return (
+        per_key.join(_members(directory), "npi")
+        .groupBy("ndc", "chain")
+        .agg(exact_sum("sum_qty").alias("sum_qty"), exact_sum("total_price").alias("total_price"))
+        .withColumn("avg_price", unit_price("total_price", "sum_qty"))
+    )
+
+
 def cheapest_chain_averages(claims: DataFrame, reversals: DataFrame, directory: DataFrame, top_n: int = 2) -> DataFrame:
     """Per drug, the ``top_n`` chains with the lowest quantity-weighted unit price over all their pharmacies."""
     rows = counted_with_reversals(claims, reversals, directory, ["npi", "ndc"]).where(F.col("reversals") == 0)
     per_key = rows.groupBy("npi", "ndc").agg(
         exact_sum("quantity").alias("sum_qty"), exact_sum("price").alias("total_price")
     )
-    per_chain = (
-        per_key.join(_members(directory), "npi")
-        .groupBy("ndc", "chain")
-        .agg(exact_sum("sum_qty").alias("sum_qty"), exact_sum("total_price").alias("total_price"))
-        .withColumn("avg_price", unit_price("total_price", "sum_qty"))
-    )
+    per_chain = _chain_unit_prices(per_key, directory)
     order = Window.partitionBy("ndc").orderBy(F.col("avg_price").asc_nulls_last(), F.col("chain").asc())
     ranked = per_chain.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_n)
     return ranked.select("ndc", "rank", "chain", "avg_price")
 
 
+def chain_switch_savings(claims: DataFrame, reversals: DataFrame, directory: DataFrame) -> DataFrame:
+    """Per drug and chain, what its units cost and what they would cost at the drug's cheapest chain.
+
+    Unit prices are weighted by quantity. Equally cheap chains tie to the smaller name; a drug
+    without any finite unit price has no cheapest chain.
+    """
+    per_key = _open_counted_per_key(claims, reversals, directory).where(F.col("ndc").isNotNull())
+    per_chain = _chain_unit_prices(per_key, directory)
+    priced = F.when(F.col("avg_price").isNotNull(), F.struct("avg_price", "chain"))
+    best = per_chain.withColumn("_best", F.min(priced).over(Window.partitionBy("ndc")))
+    return best.select(
+        *per_chain.columns,
+        F.col("_best.chain").alias("best_chain"),
+        F.col("_best.avg_price").alias("best_price"),
+        (F.col("sum_qty") * F.col("_best.avg_price")).alias("best_cost"),
+    )
+
+
 def _open_counted_per_key(claims: DataFrame, reversals: DataFrame, directory: DataFrame) -> DataFrame:
     rows = counted_with_reversals(claims, reversals, directory, ["npi", "ndc"]).where(F.col("reversals") == 0)
     return rows.groupBy("npi", "ndc").agg(

@@ -78,3 +78,45 @@ def id_case_conflicts(claims: DataFrame, reversals: DataFrame) -> DataFrame:
         F.sum("r").cast("long").alias("reversal_rows"),
     )
     return grouped.where(F.size("spellings") >= 2)
+
+
+def _numbers_first(c: str) -> list[F.Column]:
+    """Greatest first, then NaN, then null."""
+    return [F.col(c).isNull(), F.isnan(c), F.col(c).desc()]
+
+
+def claim_rows_by_file(claims: DataFrame) -> DataFrame:
+    """One row per claim id and delivered file, which stands for all rows of the id in that file.
+
+    Valid rows come first, then the latest, dearest and largest. Applied again, also
+    together with further files, it changes nothing.
+    """
+    order = Window.partitionBy("id", "source_file").orderBy(
+        is_valid().desc(),
+        F.col("timestamp").desc_nulls_last(),
+        *_numbers_first("price"),
+        *_numbers_first("quantity"),
+        F.col("ndc").asc_nulls_last(),
+        F.col("npi").asc_nulls_last(),
+    )
+    keyed = claims.where(F.col("id").isNotNull()).select(*CLAIM_COLUMNS)
+    return keyed.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= 1).drop("_rank")
+
+
+def claim_history(rows_by_file: DataFrame) -> DataFrame:
+    """Every version of each claim, with the file that starts it and the one that ends it.
+
+    ``rows_by_file`` comes from :func:`claim_rows_by_file`. A version starts with the first file
+    and wherever a file differs from the one before it; the last has no end.
+    """
+    values = ["ndc", "npi", "quantity", "price", "timestamp"]
+    files = Window.partitionBy("id").orderBy("source_file")
+    row = F.struct(*values)
+    starts = rows_by_file.withColumn("_before", F.lag(row).over(files)).where(~row.eqNullSafe(F.col("_before")))
+    return starts.select(
+        "id",
+        F.row_number().over(files).alias("version"),
+        *values,
+        F.col("source_file").alias("from_file"),
+        F.lead("source_file").over(files).alias("until_file"),
+    )

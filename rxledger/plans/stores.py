@@ -205,6 +205,21 @@ def current_claim_versions_job(spark: SparkSession, tables_dir: str) -> DataFram
     return table.merge_new_files(read_claims(spark, tables_dir), vs.merge_claim_versions)
 
 
+def claim_history_table(spark: SparkSession, store_dir: str) -> KeyedTable:
+    """The stored rows, one per claim id and delivered file, from which the history is told."""
+    return KeyedTable(spark, store_dir, CLAIMS_SCHEMA, ["id"])
+
+
+def merge_claim_history(table: KeyedTable, claims: DataFrame) -> DataFrame:
+    """Merge the delivered files of ``claims`` that are new to ``table``, in any order, and return the whole history."""
+    return vs.claim_history(table.merge_new_files(claims, lambda before, rows: vs.claim_rows_by_file(before.unionByName(rows))))
+
+
+def claim_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge newly delivered claim files into the stored history of claims."""
+    return merge_claim_history(claim_history_table(spark, job_dir(spark, "claim_history", tables_dir)), read_claims(spark, tables_dir))
+
+
 def upsert_latest_reversals(store_dir: str, batch: DataFrame, batch_id: str) -> DataFrame:
     """Merge a batch of reversal rows into the stored current reversals; see :func:`upsert_claim_versions`."""
     table = latest_reversals_table(batch.sparkSession, store_dir)
@@ -247,9 +262,11 @@ def delivered_reversal_restatement_job(spark: SparkSession, tables_dir: str) ->
 
 __all__ = [name for name in dir() if name.endswith("_job")] + [
     "apply_reversal_files",
+    "claim_history_table",
     "claim_versions_table",
     "latest_reversals_table",
     "load_claim_batches",
+    "merge_claim_history",
     "store_by_file",
     "upsert_claim_versions",
     "upsert_latest_reversals",

@@ -14,6 +14,7 @@ from rxledger.operators import sketches as s
 from rxledger.operators import timeline as tl
 from rxledger.operators import validity as v
 from rxledger.operators import versions as vs
+from rxledger.sources.claim_files import ingest_pharmacy_files
 from rxledger.sources.tables import ClaimTables, read_claims, read_directory, read_reversals, read_table
 
 
@@ -167,6 +168,18 @@ def cheapest_chain_averages_job(spark: SparkSession, tables_dir: str) -> DataFra
     return p.cheapest_chain_averages(t.claims, t.reversals, t.directory)
 
 
+def chain_switch_savings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ClaimTables.load(spark, tables_dir)
+    return p.chain_switch_savings(t.claims, t.reversals, t.directory)
+
+
+def directory_delivery_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare newly delivered pharmacy files with the directory in use."""
+    t = ClaimTables.load(spark, tables_dir)
+    delivered = ingest_pharmacy_files(read_table(spark, tables_dir, "pharmacy_files"))
+    return d.directory_delivery_review(t.directory, delivered, t.claims, t.reversals)
+
+
 def chain_drug_price_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ClaimTables.load(spark, tables_dir)
     return p.chain_drug_price_rollup(t.claims, t.reversals, t.directory)
