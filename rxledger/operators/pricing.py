@@ -100,7 +100,7 @@ def chain_switch_savings(claims: DataFrame, reversals: DataFrame, directory: Dat
     Unit prices are weighted by quantity. Equally cheap chains tie to the smaller name; a drug
     without any finite unit price has no cheapest chain.
     """
-    per_key = _open_counted_per_key(claims, reversals, directory).where(F.col("ndc").isNotNull())
+    per_key = open_totals_by_key(claims, reversals, directory).where(F.col("ndc").isNotNull())
     per_chain = _chain_unit_prices(per_key, directory)
     priced = F.when(F.col("avg_price").isNotNull(), F.struct("avg_price", "chain"))
     best = per_chain.withColumn("_best", F.min(priced).over(Window.partitionBy("ndc")))
@@ -112,7 +112,8 @@ def chain_switch_savings(claims: DataFrame, reversals: DataFrame, directory: Dat
     )
 
 
-def _open_counted_per_key(claims: DataFrame, reversals: DataFrame, directory: DataFrame) -> DataFrame:
+def open_totals_by_key(claims: DataFrame, reversals: DataFrame, directory: DataFrame) -> DataFrame:
+    """Number, quantity and price of billable claims per pharmacy and drug."""
     rows = counted_with_reversals(claims, reversals, directory, ["npi", "ndc"]).where(F.col("reversals") == 0)
     return rows.groupBy("npi", "ndc").agg(
         F.count(F.lit(1)).alias("claims"),
@@ -127,7 +128,7 @@ def chain_drug_price_rollup(claims: DataFrame, reversals: DataFrame, directory:
     Population: valid, unreversed claims of listed pharmacies. The grand total
     counts every population row once, whatever its chains.
     """
-    per_key = _open_counted_per_key(claims, reversals, directory)
+    per_key = open_totals_by_key(claims, reversals, directory)
     by_chain = (
         per_key.join(_members(directory), "npi")
         .rollup("chain", "ndc")

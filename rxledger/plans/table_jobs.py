@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.operators import directory as d
 from rxledger.operators import metrics as m
+from rxledger.operators import price_levels as pl
 from rxledger.operators import pricing as p
 from rxledger.operators import quantities as q
 from rxledger.operators import quarantine as qr
@@ -173,6 +174,11 @@ def chain_switch_savings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return p.chain_switch_savings(t.claims, t.reversals, t.directory)
 
 
+def pharmacy_price_levels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ClaimTables.load(spark, tables_dir)
+    return pl.pharmacy_price_levels(t.claims, t.reversals, t.directory)
+
+
 def directory_delivery_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare newly delivered pharmacy files with the directory in use."""
     t = ClaimTables.load(spark, tables_dir)
