@@ -10,11 +10,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rxledger.functions import DECIMAL_SUM_TYPE, unit_price
+from rxledger.operators.joins import join_salting_nulls
 from rxledger.operators.reversals import merge_latest_reversals
 from rxledger.operators.validity import counted_claims
 from rxledger.plans.stores import latest_reversals_table
 from rxledger.schemas import CLAIM_COLUMNS, CLAIMS_SCHEMA, REVERSALS_SCHEMA
-from rxledger.session import job_dir
+from rxledger.session import bounded_broadcast, job_dir
 from rxledger.sources.keyed_table import KeyedTable
 from rxledger.sources.tables import read_directory, stream_path
 from rxledger.streaming.common import STREAM_LAYOUT, latest_version, read_stream, run, write_version
@@ -147,7 +148,8 @@ def stream_reversal_matches(
 
     A stream-to-stream join keeps both sides in its state, so a reversal finds a
     claim that arrived earlier and a claim finds an earlier reversal. Each pair is
-    written once; the file sink's log makes restarts exactly once.
+    written once; the file sink's log makes restarts exactly once. Each claims file that
+    the stream has read adds a row with only its path, ``claims_path``, beside the pairs.
     """
     claims = read_stream(spark, claims_path, CLAIMS_SCHEMA)
     reversals = read_stream(spark, reversals_path, REVERSALS_SCHEMA)
@@ -155,8 +157,10 @@ def stream_reversal_matches(
     pairs = claims.join(ids, claims["id"] == ids["_rev_claim_id"], "inner").select(
         *CLAIM_COLUMNS, F.lit(1).alias("reverted")
     )
+    files = claims.select(F.col("_metadata.file_path").alias("claims_path")).dropDuplicates()
     query = (
-        pairs.writeStream.format("parquet")
+        pairs.unionByName(files, allowMissingColumns=True)
+        .writeStream.format("parquet")
         .option("path", pairs_dir)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
@@ -166,13 +170,18 @@ def stream_reversal_matches(
     return run(query, until_done)
 
 
-def current_reversal_matches(pairs: DataFrame, claims: DataFrame) -> DataFrame:
-    """The pairs found so far plus, flagged 0, every claim row whose id is in no pair yet.
+def current_reversal_matches(found: DataFrame, claims: DataFrame) -> DataFrame:
+    """The pairs found so far plus, flagged 0, every claim row that the stream has read and not paired.
 
-    A reversal that the stream has not read yet hides no claim.
+    ``found`` is what :func:`stream_reversal_matches` wrote, and ``claims`` the table of files that
+    it reads. A reversal that the stream has not read yet hides no claim, and claims in files that
+    it has not read yet wait for its next run.
     """
+    pairs = found.where(F.col("claims_path").isNull())
+    files = bounded_broadcast(found.select("claims_path").where(F.col("claims_path").isNotNull()))
+    arrived = claims.select("*", F.col("_metadata.file_path").alias("claims_path")).join(files, "claims_path", "left_semi")
     paired = pairs.select(F.col("id").alias("_paired_id")).distinct()
-    unpaired = claims.join(paired, claims["id"] == paired["_paired_id"], "left_anti").select(
+    unpaired = join_salting_nulls(arrived, ["id"], paired, ["_paired_id"], "left_anti").select(
         *CLAIM_COLUMNS, F.lit(0).alias("reverted")
     )
     return pairs.select(*CLAIM_COLUMNS, F.col("reverted").cast("int")).unionByName(unpaired)
@@ -224,8 +233,8 @@ def streaming_reversal_matches_job(spark: SparkSession, tables_dir: str) -> Data
     claims_path = stream_path(tables_dir, "claim_records")
     reversals_path = stream_path(tables_dir, "claim_reversals")
     stream_reversal_matches(spark, claims_path, reversals_path, f"{out}/pairs", f"{out}/checkpoint")
-    pairs = spark.read.schema(T.StructType([*CLAIMS_SCHEMA.fields, T.StructField("reverted", T.IntegerType())]))
+    found = T.StructType([*CLAIMS_SCHEMA.fields, T.StructField("reverted", T.IntegerType()), T.StructField("claims_path", T.StringType())])
     return current_reversal_matches(
-        pairs.parquet(f"{out}/pairs"),
+        spark.read.schema(found).parquet(f"{out}/pairs"),
         spark.read.schema(CLAIMS_SCHEMA).parquet(claims_path),
     )

@@ -3,6 +3,7 @@ end equal to the batch jobs over all rows."""
 
 from __future__ import annotations
 
+import datetime
 import json
 
 import pytest
@@ -12,7 +13,7 @@ from rxledger.operators.quantities import most_prescribed_quantities
 from rxledger.operators.quarantine import claim_quarantine
 from rxledger.operators.reversals import claim_reversal_matches
 from rxledger.operators.timeline import weekly_drug_fills
-from rxledger.schemas import CLAIM_BATCHES_SCHEMA, CLAIMS_SCHEMA
+from rxledger.schemas import CLAIM_BATCHES_SCHEMA, CLAIMS_SCHEMA, REVERSALS_SCHEMA
 from rxledger.sources.claim_files import ingest_claim_batches
 from rxledger.sources.tables import ClaimTables
 from rxledger.streaming import aggregates as sa
@@ -89,3 +90,26 @@ def test_claim_file_stream_writes_each_file_once(spark, tmp_path):
     sf.stream_claim_batch_ingest(spark, str(source), str(tmp_path / "rows"), str(tmp_path / "ck"))
     got = spark.read.schema(CLAIMS_SCHEMA).parquet(str(tmp_path / "rows"))
     _same(got, ingest_claim_batches(first.unionByName(second)))
+
+
+def test_matches_hold_every_claim_that_the_stream_has_read(spark, tmp_path):
+    # Made-up claims: the second delivery repeats a reversed id, an open claim and a null id.
+    time = datetime.datetime(2024, 1, 1)
+    claims_dir, reversals_dir, found_dir = str(tmp_path / "claims dir"), str(tmp_path / "reversals"), str(tmp_path / "found")
+
+    def deliver(*ids):
+        spark.createDataFrame([(i, "d", "p", 1.0, 2.0, time, "f") for i in ids], CLAIMS_SCHEMA).coalesce(1).write.mode("append").parquet(claims_dir)
+
+    def current():
+        rows = sr.current_reversal_matches(spark.read.parquet(found_dir), spark.read.schema(CLAIMS_SCHEMA).parquet(claims_dir))
+        return sorted((str(r.id), r.reverted) for r in rows.collect())
+
+    deliver("reversed", "open", None)
+    spark.createDataFrame([("r", "reversed", time, "f")], REVERSALS_SCHEMA).write.parquet(reversals_dir)
+    sr.stream_reversal_matches(spark, claims_dir, reversals_dir, found_dir, str(tmp_path / "checkpoint"))
+    first = [("None", 0), ("open", 0), ("reversed", 1)]
+    assert current() == first
+    deliver("reversed", "open", None)
+    assert current() == first
+    sr.stream_reversal_matches(spark, claims_dir, reversals_dir, found_dir, str(tmp_path / "checkpoint"))
+    assert current() == sorted(first * 2)
