@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rxledger.functions import DECIMAL_SUM_TYPE, unit_price
+from rxledger.functions import unit_price
 from rxledger.operators.joins import join_salting_nulls
 from rxledger.operators.reversals import merge_latest_reversals
 from rxledger.operators.validity import counted_claims
@@ -20,6 +21,15 @@ from rxledger.sources.keyed_table import KeyedTable
 from rxledger.sources.tables import read_directory, stream_path
 from rxledger.streaming.common import STREAM_LAYOUT, latest_version, read_stream, run, write_version
 
+# A total in parts that can be added up in any order, and from which an infinite amount can be taken away again.
+_AMOUNT = T.StructType(
+    [
+        T.StructField("small", T.DecimalType(38, 10)),
+        T.StructField("large", T.DecimalType(38, 0)),
+        T.StructField("huge", T.DoubleType()),
+        T.StructField("infinite", T.LongType()),
+    ]
+)
 _TOTALS = T.StructType(
     [
         T.StructField("npi", T.StringType()),
@@ -27,18 +37,32 @@ _TOTALS = T.StructType(
         T.StructField("claims", T.LongType()),
         T.StructField("reverted", T.LongType()),
         T.StructField("fills", T.LongType()),
-        T.StructField("sum_qty", T.DecimalType(38, 10)),
-        T.StructField("total_price", T.DecimalType(38, 10)),
+        T.StructField("sum_qty", _AMOUNT),
+        T.StructField("total_price", _AMOUNT),
     ]
 )
 
 
+def _amount(column: str) -> Column:
+    """The parts of one signed value: up to ten decimals, whole numbers from 1e17, doubles from 1e30, infinities counted."""
+    x, size = F.col(column), F.abs(column)
+    parts = [size < 1e17, (size >= 1e17) & (size < 1e30), (size >= 1e30) & (size < math.inf)]
+    return F.struct(*[F.when(part, x).otherwise(0.0) for part in parts], F.when(size == math.inf, F.signum(x)).otherwise(0.0)).cast(_AMOUNT)
+
+
+def _added(column: str) -> Column:
+    return F.struct(*[F.sum(f"{column}.{part}") for part in ("small", "large", "huge", "infinite")]).cast(_AMOUNT).alias(column)
+
+
+def _value(column: str) -> Column:
+    small, large, huge, infinite = (F.col(f"{column}.{part}").cast("double") for part in ("small", "large", "huge", "infinite"))
+    return F.when(infinite > 0, math.inf).otherwise(small + large + huge)
+
+
 def _changes(rows: DataFrame, claims: int, reverted: int, fills: int, sign: int) -> DataFrame:
     """Signed changes to the totals of each row's (npi, ndc)."""
-    def amount(column: str):
-        if not sign:
-            return F.lit(0).cast(DECIMAL_SUM_TYPE)
-        return (F.col(column) * F.lit(sign)).cast(DECIMAL_SUM_TYPE)
+    def amount(column: str) -> Column:
+        return F.col(column) * F.lit(float(sign)) if sign else F.lit(0.0)
 
     return rows.select(
         "npi",
@@ -65,13 +89,7 @@ def metric_changes(claims: DataFrame, reversals: DataFrame, directory: DataFrame
 
     Summed, the changes equal the batch metrics; no per-key Python runs.
     """
-    counted = counted_claims(claims, directory).select(
-        "id",
-        "npi",
-        "ndc",
-        F.col("quantity").cast(DECIMAL_SUM_TYPE).alias("quantity"),
-        F.col("price").cast(DECIMAL_SUM_TYPE).alias("price"),
-    )
+    counted = counted_claims(claims, directory).select("id", "npi", "ndc", "quantity", "price")
     ids = reversals.where(F.col("claim_id").isNotNull()).select(F.col("claim_id").alias("_rev_claim_id"))
     first_ids = ids.dropDuplicates(["_rev_claim_id"])
     pairs = counted.join(ids, counted["id"] == ids["_rev_claim_id"], "inner")
@@ -96,14 +114,15 @@ def stream_claim_metrics(
 
     Each micro-batch adds its :func:`metric_changes` to the totals per (npi, ndc)
     published by the previous micro-batch and publishes the result as a new
-    version; a replayed micro-batch rebuilds the same version. Sums are decimals,
-    so the totals equal the batch job's exactly, whatever the arrival order.
+    version; a replayed micro-batch rebuilds the same version. The totals equal the
+    batch job's, whatever the arrival order; only finite amounts from 1e30 on are added
+    and withdrawn as doubles, which may round away smaller ones.
     """
     claims = read_stream(spark, claims_path, CLAIMS_SCHEMA)
     reversals = read_stream(spark, reversals_path, REVERSALS_SCHEMA)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        changes = batch
+        changes = batch.withColumns({"sum_qty": _amount("sum_qty"), "total_price": _amount("total_price")})
         previous = latest_version(batch.sparkSession, store_dir, _TOTALS, before_epoch=epoch_id)
         if previous is not None:
             changes = previous.unionByName(changes)
@@ -111,8 +130,8 @@ def stream_claim_metrics(
             F.sum("claims").alias("claims"),
             F.sum("reverted").alias("reverted"),
             F.sum("fills").alias("fills"),
-            F.sum("sum_qty").cast(DECIMAL_SUM_TYPE).alias("sum_qty"),
-            F.sum("total_price").cast(DECIMAL_SUM_TYPE).alias("total_price"),
+            _added("sum_qty"),
+            _added("total_price"),
         )
         write_version(totals, store_dir, epoch_id)
 
@@ -136,8 +155,8 @@ def current_claim_metrics(spark: SparkSession, store_dir: str) -> DataFrame:
         "ndc",
         F.col("reverted").cast("long").alias("reverted"),
         F.col("fills").cast("long").alias("fills"),
-        F.col("total_price").cast("double").alias("total_price"),
-        unit_price("total_price", "sum_qty").alias("avg_price"),
+        _value("total_price").alias("total_price"),
+        unit_price(_value("total_price"), _value("sum_qty")).alias("avg_price"),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime
 import json
+import math
 
 import pytest
 
@@ -13,7 +14,7 @@ from rxledger.operators.quantities import most_prescribed_quantities
 from rxledger.operators.quarantine import claim_quarantine
 from rxledger.operators.reversals import claim_reversal_matches
 from rxledger.operators.timeline import weekly_drug_fills
-from rxledger.schemas import CLAIM_BATCHES_SCHEMA, CLAIMS_SCHEMA, REVERSALS_SCHEMA
+from rxledger.schemas import CLAIM_BATCHES_SCHEMA, CLAIMS_SCHEMA, DIRECTORY_SCHEMA, REVERSALS_SCHEMA
 from rxledger.sources.claim_files import ingest_claim_batches
 from rxledger.sources.tables import ClaimTables
 from rxledger.streaming import aggregates as sa
@@ -113,3 +114,22 @@ def test_matches_hold_every_claim_that_the_stream_has_read(spark, tmp_path):
     assert current() == first
     sr.stream_reversal_matches(spark, claims_dir, reversals_dir, found_dir, str(tmp_path / "checkpoint"))
     assert current() == sorted(first * 2)
+
+
+def test_streamed_totals_of_infinite_and_very_large_prices(spark, tmp_path):
+    # Made-up claims: one infinite price stays, another is reversed after it was counted.
+    time = datetime.datetime(2024, 1, 1)
+    rows = [("a", "stays", 1.0, math.inf), ("b", "stays", 1.0, 2.0), ("c", "goes", 1.0, math.inf), ("d", "goes", 2.0, 3.0), ("e", "large", 1.0, 1e29), ("f", "large", 1.0, 1e29), ("g", "huge", 4.0, 1e300)]
+    claims = spark.createDataFrame([(i, ndc, "p", q, price, time, "f") for i, ndc, q, price in rows], CLAIMS_SCHEMA)
+    reversals = spark.createDataFrame([("r", "c", time, "f")], REVERSALS_SCHEMA)
+    directory = spark.createDataFrame([("chain", "p")], DIRECTORY_SCHEMA)
+    paths = [str(tmp_path / name) for name in ("claims", "reversals")]
+    claims.write.parquet(paths[0])
+    reversals.limit(0).write.parquet(paths[1])
+    for delivered in (reversals, reversals.limit(0)):
+        sr.stream_claim_metrics(spark, *paths, directory, str(tmp_path / "totals"), str(tmp_path / "checkpoint"))
+        delivered.write.mode("append").parquet(paths[1])
+        sr.stream_claim_metrics(spark, *paths, directory, str(tmp_path / "totals"), str(tmp_path / "checkpoint"))
+    got = sr.current_claim_metrics(spark, str(tmp_path / "totals"))
+    assert {r.ndc: r.total_price for r in got.collect()} == {"stays": math.inf, "goes": 3.0, "large": 2e29, "huge": 1e300}
+    _same(got, claim_metrics(claims, reversals, directory))
