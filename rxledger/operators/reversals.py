@@ -67,7 +67,7 @@ def reversed_claims(claims: DataFrame, reversals: DataFrame) -> DataFrame:
 
 def orphan_reversals(reversals: DataFrame, claims: DataFrame) -> DataFrame:
     """Reversals naming no claim id (a null ``claim_id`` is an orphan too)."""
-    ids = claims.where(F.col("id").isNotNull()).select(F.col("id").alias("_claim_id")).distinct()
+    ids = claims.where(F.col("id").isNotNull()).select(F.col("id").alias("_claim_id"))
     return join_salting_nulls(reversals, ["claim_id"], ids, ["_claim_id"], "left_anti").select(*reversals.columns)
 
 
