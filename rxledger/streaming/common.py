@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 # Version of the streaming queries' shape. A checkpoint only resumes the query
 # that wrote it, so a change of shape starts from a fresh checkpoint folder.
-STREAM_LAYOUT = "4"
+STREAM_LAYOUT = "5"
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rxledger.functions import unit_price
 from rxledger.operators.joins import join_salting_nulls
-from rxledger.operators.reversals import merge_latest_reversals
+from rxledger.operators.reversals import join_on_claim_id, merge_latest_reversals
 from rxledger.operators.validity import counted_claims
 from rxledger.plans.stores import latest_reversals_table
 from rxledger.schemas import CLAIM_COLUMNS, CLAIMS_SCHEMA, REVERSALS_SCHEMA
@@ -59,47 +59,45 @@ def _value(column: str) -> Column:
     return F.when(infinite > 0, math.inf).otherwise(small + large + huge)
 
 
-def _changes(rows: DataFrame, claims: int, reverted: int, fills: int, sign: int) -> DataFrame:
-    """Signed changes to the totals of each row's (npi, ndc)."""
-    def amount(column: str) -> Column:
-        return F.col(column) * F.lit(float(sign)) if sign else F.lit(0.0)
+def _with_reversed_ids(claims: DataFrame, reversals: DataFrame) -> DataFrame:
+    """Both streams as one: claim rows, and rows with only ``reversed_id`` for the reversals that name a claim."""
+    ids = reversals.where(F.col("claim_id").isNotNull()).select(F.col("claim_id").alias("reversed_id"))
+    return claims.unionByName(ids, allowMissingColumns=True)
 
-    return rows.select(
-        "npi",
-        "ndc",
-        F.lit(claims).cast("long").alias("claims"),
-        F.lit(reverted).cast("long").alias("reverted"),
-        F.lit(fills).cast("long").alias("fills"),
-        amount("quantity").alias("sum_qty"),
-        amount("price").alias("total_price"),
-    )
 
+def _keep(batch: DataFrame, checkpoint_dir: str, epoch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Store a micro-batch of :func:`_with_reversed_ids` with the checkpoint; return the claims and the reversed ids so far.
 
-def metric_changes(claims: DataFrame, reversals: DataFrame, directory: DataFrame) -> DataFrame:
-    """Signed per-(npi, ndc) changes to the claim metrics, as claims and reversals arrive.
+    ``fresh`` marks the rows of this micro-batch. One that is replayed overwrites its own rows.
+    """
+    path = f"{checkpoint_dir}/arrived"
+    batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
+    schema = T.StructType([*batch.schema.fields, T.StructField("epoch", T.LongType())])
+    rows = batch.sparkSession.read.schema(schema).parquet(path).withColumn("fresh", F.col("epoch") == epoch_id).drop("epoch")
+    return rows.where(F.col("reversed_id").isNull()).drop("reversed_id"), rows.where(F.col("reversed_id").isNotNull()).select("reversed_id", "fresh")
 
-    Three streams of changes, all kept in the engine's own state:
 
-    * every counted claim adds one claim and, provisionally, one fill with its
-      quantity and price;
-    * every claim-reversal pair, found by a stream-to-stream join whichever side
-      arrives first, adds one reversal;
-    * every counted claim row whose id gets its first reversal (a join with the
-      reversal ids deduplicated) withdraws its fill, quantity and price once.
+def metric_changes(claims: DataFrame, reversed_ids: DataFrame) -> DataFrame:
+    """Signed per-(npi, ndc) changes to the claim metrics that the ``fresh`` rows make.
 
-    Summed, the changes equal the batch metrics; no per-key Python runs.
+    A fresh claim counts with all reversals so far. An earlier claim only changes if a fresh
+    reversal names it; its first reversal withdraws its fill, quantity and price.
     """
-    counted = counted_claims(claims, directory).select("id", "npi", "ndc", "quantity", "price")
-    ids = reversals.where(F.col("claim_id").isNotNull()).select(F.col("claim_id").alias("_rev_claim_id"))
-    first_ids = ids.dropDuplicates(["_rev_claim_id"])
-    pairs = counted.join(ids, counted["id"] == ids["_rev_claim_id"], "inner")
-    withdrawn = counted.join(first_ids, counted["id"] == first_ids["_rev_claim_id"], "inner")
-    return (
-        _changes(counted, claims=1, reverted=0, fills=1, sign=1)
-        .unionByName(_changes(pairs, claims=0, reverted=1, fills=0, sign=0))
-        .unionByName(_changes(withdrawn, claims=0, reverted=0, fills=-1, sign=-1))
+    fresh, earlier = F.col("fresh"), F.col("earlier")
+    tally = reversed_ids.groupBy(F.col("reversed_id").alias("_rev_claim_id")).agg(F.count_if(~fresh).alias("earlier"), F.count_if(fresh).alias("added"))
+    amounts = ["npi", "ndc", "quantity", "price"]
+    first = join_on_claim_id(claims.where(fresh), tally, "left").select(
+        *amounts, F.lit(1).alias("claims"), F.coalesce(earlier + F.col("added"), F.lit(0)).alias("reverted"), F.when(earlier.isNull(), 1).otherwise(0).alias("fills")
+    )
+    again = join_on_claim_id(claims.where(~fresh & F.col("id").isNotNull()), tally.where("added > 0"), "inner").select(
+        *amounts, F.lit(0).alias("claims"), F.col("added").alias("reverted"), F.when(earlier == 0, -1).otherwise(0).alias("fills")
     )
 
+    def amount(column: str) -> Column:
+        return F.when(F.col("fills") != 0, F.col(column) * F.col("fills")).otherwise(0.0)
+
+    return first.unionByName(again).select("npi", "ndc", "claims", "reverted", "fills", amount("quantity").alias("sum_qty"), amount("price").alias("total_price"))
+
 
 def stream_claim_metrics(
     spark: SparkSession,
@@ -114,7 +112,8 @@ def stream_claim_metrics(
 
     Each micro-batch adds its :func:`metric_changes` to the totals per (npi, ndc)
     published by the previous micro-batch and publishes the result as a new
-    version; a replayed micro-batch rebuilds the same version. The totals equal the
+    version; a replayed micro-batch rebuilds the same version. Counted claims and reversed
+    ids are kept in files with the checkpoint, not in the memory of tasks. The totals equal the
     batch job's, whatever the arrival order; only finite amounts from 1e30 on are added
     and withdrawn as doubles, which may round away smaller ones.
     """
@@ -122,7 +121,7 @@ def stream_claim_metrics(
     reversals = read_stream(spark, reversals_path, REVERSALS_SCHEMA)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        changes = batch.withColumns({"sum_qty": _amount("sum_qty"), "total_price": _amount("total_price")})
+        changes = metric_changes(*_keep(batch, checkpoint_dir, epoch_id)).withColumns({"sum_qty": _amount("sum_qty"), "total_price": _amount("total_price")})
         previous = latest_version(batch.sparkSession, store_dir, _TOTALS, before_epoch=epoch_id)
         if previous is not None:
             changes = previous.unionByName(changes)
@@ -135,8 +134,9 @@ def stream_claim_metrics(
         )
         write_version(totals, store_dir, epoch_id)
 
+    counted = counted_claims(claims, directory).select("id", "npi", "ndc", "quantity", "price")
     query = (
-        metric_changes(claims, reversals, directory)
+        _with_reversed_ids(counted, reversals)
         .writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
