@@ -165,24 +165,26 @@ def stream_reversal_matches(
 ) -> StreamingQuery:
     """Write claim-reversal pairs to ``pairs_dir`` as they are found.
 
-    A stream-to-stream join keeps both sides in its state, so a reversal finds a
-    claim that arrived earlier and a claim finds an earlier reversal. Each pair is
-    written once; the file sink's log makes restarts exactly once. Each claims file that
-    the stream has read adds a row with only its path, ``claims_path``, beside the pairs.
+    Claims and reversed ids are kept in files with the checkpoint, so a reversal finds a
+    claim that arrived earlier and a claim finds an earlier reversal. Each micro-batch writes
+    its pairs to a folder of its own, which it overwrites if it is replayed after a stop. Each
+    claims file that the stream has read adds a row with only its path, ``claims_path``, beside the pairs.
     """
-    claims = read_stream(spark, claims_path, CLAIMS_SCHEMA)
+    claims = read_stream(spark, claims_path, CLAIMS_SCHEMA).select("*", F.col("_metadata.file_path").alias("claims_path"))
     reversals = read_stream(spark, reversals_path, REVERSALS_SCHEMA)
-    ids = reversals.where(F.col("claim_id").isNotNull()).select(F.col("claim_id").alias("_rev_claim_id"))
-    pairs = claims.join(ids, claims["id"] == ids["_rev_claim_id"], "inner").select(
-        *CLAIM_COLUMNS, F.lit(1).alias("reverted")
-    )
-    files = claims.select(F.col("_metadata.file_path").alias("claims_path")).dropDuplicates()
+
+    def store(batch: DataFrame, epoch_id: int) -> None:
+        arrived, ids = _keep(batch, checkpoint_dir, epoch_id)
+        fresh = F.col("fresh")
+        sides = [(arrived.where(fresh), ids), (arrived.where(~fresh), ids.where(fresh))]
+        first, again = (c.drop("fresh").join(i.drop("fresh"), F.col("id") == F.col("reversed_id")).select(*CLAIM_COLUMNS, F.lit(1).alias("reverted")) for c, i in sides)
+        files = arrived.where(fresh).select("claims_path").distinct()
+        first.unionByName(again).unionByName(files, allowMissingColumns=True).write.mode("overwrite").parquet(f"{pairs_dir}/epoch={epoch_id}")
+
     query = (
-        pairs.unionByName(files, allowMissingColumns=True)
-        .writeStream.format("parquet")
-        .option("path", pairs_dir)
+        _with_reversed_ids(claims, reversals)
+        .writeStream.foreachBatch(store)
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )

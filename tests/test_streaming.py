@@ -140,27 +140,29 @@ def test_claims_and_reversals_in_turns_need_no_memory_of_tasks(spark, tmp_path):
     time = datetime.datetime(2024, 1, 1)
     deliveries = [(["a", "b", "b", None], []), ([], ["a", "b", None]), (["c", "a", "d"], ["a", "c", "c", "e"]), (["e", "f"], ["d", "b"])]
     directory = spark.createDataFrame([("chain", "p")], DIRECTORY_SCHEMA)
-    at = {name: str(tmp_path / name) for name in ("claims", "reversals", "totals", "totals_checkpoint")}
+    at = {name: str(tmp_path / name) for name in ("claims", "reversals", "totals", "found", "totals_checkpoint", "found_checkpoint")}
 
-    def run_stream():
+    def run_both():
         return [
             sr.stream_claim_metrics(spark, at["claims"], at["reversals"], directory, at["totals"], at["totals_checkpoint"]),
+            sr.stream_reversal_matches(spark, at["claims"], at["reversals"], at["found"], at["found_checkpoint"]),
         ]
 
     def check():
         claims, reversals = spark.read.schema(CLAIMS_SCHEMA).parquet(at["claims"]), spark.read.schema(REVERSALS_SCHEMA).parquet(at["reversals"])
         _same(sr.current_claim_metrics(spark, at["totals"]), claim_metrics(claims, reversals, directory))
+        _same(sr.current_reversal_matches(spark.read.parquet(at["found"]), claims), claim_reversal_matches(claims, reversals))
 
     for n, (ids, reversed_ids) in enumerate(deliveries):
         spark.createDataFrame([(i, "x" if i in ("a", "c") else "y", "p", 2.0, 3.0 + n, time, "f") for i in ids], CLAIMS_SCHEMA).write.mode("append").parquet(at["claims"])
         spark.createDataFrame([("r", i, time, "f") for i in reversed_ids], REVERSALS_SCHEMA).write.mode("append").parquet(at["reversals"])
-        for query in run_stream():
+        for query in run_both():
             assert not any(progress["stateOperators"] for progress in query.recentProgress)
         check()
     # A stop before the last micro-batch was marked as done: it is replayed.
-    for name in ("totals_checkpoint",):
+    for name in ("totals_checkpoint", "found_checkpoint"):
         last = max((tmp_path / name / "commits").glob("[0-9]*"), key=lambda path: int(path.name))
         last.unlink()
         last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
-    run_stream()
+    run_both()
     check()
