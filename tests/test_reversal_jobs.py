@@ -6,6 +6,7 @@ All rows are made up for the tests.
 from __future__ import annotations
 
 import datetime
+import pathlib
 import random
 
 import pytest
@@ -16,6 +17,7 @@ from rxledger.operators.timeline import reversal_development
 from rxledger.operators.validity import standardized_claims
 from rxledger.plans.stores import apply_reversal_files, latest_reversals_table
 from rxledger.schemas import CLAIMS_SCHEMA, DIRECTORY_SCHEMA, METRICS_SCHEMA, REVERSALS_SCHEMA
+from rxledger.session import shared_dir
 from rxledger.sources.keyed_table import KeyedTable
 from rxledger.streaming.reversals import stream_latest_reversals
 
@@ -65,6 +67,16 @@ def test_rebills_of_one_busy_pharmacy_over_any_partitions(spark, partitions):
     assert sorted((str(x) for x in want)) == sorted(str((x.id, x.npi, x.price, x.rebilled_at, x.rebill_id, x.rebill_price)) for x in found)
 
 
+def test_rebills_pass_over_copies_and_store_no_claims(spark):
+    copies = [("a", "d", "p", 5.0, 1.0, at(3))] * 4 + [("b", "d", "p", 5.0, 2.0, at(4))] * 3
+    stored = lambda: {path for path in pathlib.Path(shared_dir(spark).removeprefix("file:")).rglob("part-*")}
+    before = stored()
+    got = r.reversed_claim_rebills(claims_of(spark, copies), reversals_of(spark, [("1", "a", at(2)), ("2", "b", at(4))])).collect()
+    assert sorted((x.id, x.rebill_id) for x in got if x.id == "a") == [("a", "b")] * 4
+    assert [x.rebill_id for x in got if x.id == "b"] == [None] * 3
+    assert stored() == before
+
+
 def test_reversal_development(spark):
     claims = claims_of(spark, [
         ("a", "d", "p", 1.0, 10.0, at(3, 31)), ("b", "d", "p", 1.0, 20.0, at(3)), ("c", "d", "p", 1.0, 30.0, at(3)), ("d", "d", "p", 1.0, 40.0, at(3)),
