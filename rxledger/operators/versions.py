@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from rxledger.functions import is_valid, nan_to_null, trim_white_space
 from rxledger.schemas import CLAIM_COLUMNS
+from rxledger.session import bounded_broadcast, reliable_checkpoint
+
+# Digests of eight bytes each that every task may hold; more of them are joined by shuffle.
+_BROADCAST_DIGESTS = 4_000_000
 
 # Order of competing rows of one claim id: the latest file first, then valid rows,
 # then the greatest timestamp, price and quantity, then the smallest ndc and npi;
@@ -51,9 +55,16 @@ def merge_claim_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def duplicate_claim_ids(claims: DataFrame) -> DataFrame:
-    """Claim ids held by two or more rows: rows, distinct files and distinct variants."""
+    """Claim ids held by two or more rows: rows, distinct files and distinct variants.
+
+    Most ids occur once. Counting short digests of the ids first finds them, so that only rows
+    of repeated ids are shuffled whole. An id that merely shares its digest with another one
+    passes that step and is dropped by its exact count.
+    """
     variant = F.struct("ndc", "npi", "quantity", "price", "timestamp")
-    stats = claims.where(F.col("id").isNotNull()).groupBy("id").agg(
+    keyed = claims.where(F.col("id").isNotNull()).withColumn("_digest", F.xxhash64("id"))
+    repeated = reliable_checkpoint(keyed.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_digest"))
+    stats = keyed.join(bounded_broadcast(repeated, _BROADCAST_DIGESTS), "_digest", "left_semi").groupBy("id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("source_file").alias("files"),
         F.count_distinct(variant).alias("variants"),

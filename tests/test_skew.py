@@ -141,3 +141,17 @@ def test_negative_lags_of_a_hot_id_match_all_pairs(spark):
             pairs, negative = expected.get(ndc, (0, 0))
             expected[ndc] = (pairs + 1, negative + (rts < cts))
     assert got == expected
+
+
+def test_only_rows_of_repeated_ids_are_counted_for_distinct_values(spark):
+    from rxledger.operators.versions import duplicate_claim_ids
+
+    # Made-up claims: "twice" is an exact copy, "varied" differs in price and file, the others occur once or have no id.
+    rows = [("twice", 1.0, "f")] * 2 + [("varied", 1.0, "f"), ("varied", 2.0, "f"), ("varied", 2.0, "g")] + [(None, 1.0, "f")] * 3 + [(f"once {n}", 1.0, "f") for n in range(50)]
+    claims = spark.createDataFrame(rows, "id string, price double, source_file string").selectExpr(
+        "*", "'d' AS ndc", "'p' AS npi", "double('NaN') AS quantity", "CAST(NULL AS timestamp_ntz) AS timestamp"
+    )
+    found = duplicate_claim_ids(claims)
+    assert sorted(map(tuple, found.collect())) == [("twice", 2, 1, 1), ("varied", 3, 2, 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan[plan.index("Expand"):]
